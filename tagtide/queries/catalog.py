@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.queries import trends
+from tagtide.queries import analytics, trends
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,4 +19,24 @@ JOBS: dict[str, Job] = {
     "top_trends_per_window": trends.top_trends_per_window,
     "top_trends_overall": trends.top_trends_overall,
     "weekly_trends": trends.weekly_trends,
+    "rising_hashtags": analytics.rising_hashtags,
+    "hashtag_cooccurrence": analytics.hashtag_cooccurrence,
+    "related_hashtags": analytics.related_hashtags,
+    "distinct_hashtags_per_day": analytics.distinct_hashtags_per_day,
+    "approx_distinct_hashtags_per_day": analytics.approx_distinct_hashtags_per_day,
+    "approx_heavy_hitters": analytics.approx_heavy_hitters,
+    "approx_mention_quantiles": analytics.approx_mention_quantiles,
+    "tag_spelling_variants": analytics.tag_spelling_variants,
+    "tags_per_record_histogram": analytics.tags_per_record_histogram,
+    "mention_share_daily": analytics.mention_share_daily,
+    "new_hashtags_daily": analytics.new_hashtags_daily,
+    "hashtag_bursts": analytics.hashtag_bursts,
+    "hashtag_sessions": analytics.hashtag_sessions,
+    "hashtag_daily_timeseries": analytics.hashtag_daily_timeseries,
+    "rank_changes": analytics.rank_changes,
+    "mentions_rollup": analytics.mentions_rollup,
+    "records_with_hashtag": analytics.records_with_hashtag,
+    "hashtag_association_rules": analytics.hashtag_association_rules,
+    "case_folded_trends": analytics.case_folded_trends,
+    "read_archive_since": analytics.read_archive_since,
 }
