@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtide.functions import ship_by_value
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -75,3 +77,6 @@ def fold_tag(tag: str | Column) -> Column:
     tag, so it runs once per distinct tag and group rather than per mention.
     """
     return _fold_udf(_col(tag))
+
+
+ship_by_value(__name__)

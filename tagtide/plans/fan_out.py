@@ -1,0 +1,30 @@
+"""Batch fan-out: each sink's pending rows written to that sink."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagtide.functions.time import archive_dt
+from tagtide.sinks.archive import write_archive
+from tagtide.sinks.documents import append_documents
+
+
+def write_per_sink(spark: SparkSession, pending: DataFrame, root: str) -> DataFrame:
+    """Write ``archive`` rows to a dt-partitioned archive and ``documents`` rows to the document store.
+
+    ``pending`` (``sink, partition, offset, timestamp, hashtags``) is first
+    staged once, so both sinks write from the same materialised rows.
+    """
+    staged = os.path.join(root, "pending")
+    pending.write.mode("errorifexists").partitionBy("sink").parquet(staged)
+    rows = spark.read.schema("partition int, offset bigint, timestamp bigint, hashtags array<string>, sink string").parquet(staged)
+    archive_rows = rows.where(F.col("sink") == "archive").withColumn("dt", archive_dt("timestamp"))
+    write_archive(archive_rows, os.path.join(root, "archive"))
+    append_documents(
+        rows.where(F.col("sink") == "documents").select("partition", "offset", "timestamp", "hashtags"),
+        os.path.join(root, "documents"),
+    )
+    return rows.select("sink", "partition", "offset", "timestamp", "hashtags")

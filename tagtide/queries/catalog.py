@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.queries import analytics, trends
+from tagtide.queries import analytics, ingest, store, streams, trends
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,4 +39,36 @@ JOBS: dict[str, Job] = {
     "hashtag_association_rules": analytics.hashtag_association_rules,
     "case_folded_trends": analytics.case_folded_trends,
     "read_archive_since": analytics.read_archive_since,
+    "parse_feed_lines": ingest.parse_feed_lines,
+    "quarantine_feed_lines": ingest.quarantine_feed_lines,
+    "sample_posts": ingest.sample_posts,
+    "ingest_feed_to_topic": ingest.ingest_feed_to_topic,
+    "feed_to_archive_records": ingest.feed_to_archive_records,
+    "dedupe_feed_posts": ingest.dedupe_feed_posts,
+    "feed_daily_profile": ingest.feed_daily_profile,
+    "sampled_trend_estimate": ingest.sampled_trend_estimate,
+    "read_topic_messages": ingest.read_topic_messages,
+    "quarantine_topic_messages": ingest.quarantine_topic_messages,
+    "resume_ingest_after_stop": ingest.resume_ingest_after_stop,
+    "fan_out_sinks": ingest.fan_out_sinks,
+    "late_arrivals": ingest.late_arrivals,
+    "ingest_lag_percentiles": ingest.ingest_lag_percentiles,
+    "duplicate_payloads": ingest.duplicate_payloads,
+    "offset_gaps": ingest.offset_gaps,
+    "consumer_lag": ingest.consumer_lag,
+    "topic_throughput": ingest.topic_throughput,
+    "encode_archive_columns": ingest.encode_archive_columns,
+    "migrate_legacy_archive": ingest.migrate_legacy_archive,
+    "compact_archive": ingest.compact_archive,
+    "ingest_topic_to_archive": ingest.ingest_topic_to_archive,
+    "write_trends_replace_windows": store.write_trends_replace_windows,
+    "recompute_trends": store.recompute_trends,
+    "trend_documents_per_window": store.trend_documents_per_window,
+    "validate_trend_store": store.validate_trend_store,
+    "trend_drift": store.trend_drift,
+    "stream_feed_to_topic": streams.stream_feed_to_topic,
+    "delivery_metrics": streams.delivery_metrics,
+    "stream_trends": streams.stream_trends,
+    "stream_hashtag_counts": streams.stream_hashtag_counts,
+    "topic_to_trend_store_stream": streams.topic_to_trend_store_stream,
 }
