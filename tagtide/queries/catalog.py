@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.queries import analytics, ingest, store, streams, trends
+from tagtide.queries import analytics, graphs, ingest, store, streams, trends
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,4 +71,8 @@ JOBS: dict[str, Job] = {
     "stream_trends": streams.stream_trends,
     "stream_hashtag_counts": streams.stream_hashtag_counts,
     "topic_to_trend_store_stream": streams.topic_to_trend_store_stream,
+    "hashtag_components": graphs.hashtag_components,
+    "hashtag_pagerank": graphs.hashtag_pagerank,
+    "hashtag_clusters": graphs.hashtag_clusters,
+    "forecast_mentions": graphs.forecast_mentions,
 }
