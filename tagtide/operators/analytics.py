@@ -410,3 +410,39 @@ def daily_documents(trends: DataFrame) -> DataFrame:
         F.transform("ranked", lambda t: F.struct(t["hashtag"].alias("hashtag"), t["mentions"].alias("mentions"), t["rank"].alias("rank"))).alias("trends"),
     )
 
+
+
+# ------------------------------------------------------------------ quality
+
+
+def archive_quality_report(records: DataFrame) -> DataFrame:
+    """Per ``dt`` partition: rows, nulls, empty lists, null elements, repeats and date mismatches.
+
+    Rows are first grouped by their full content ``(dt, timestamp, hashtags)``;
+    every per-row measure is a function of that key, so one partial-aggregated
+    shuffle yields both the repeat count and the other measures, and a second,
+    tiny aggregation rolls the groups up per ``dt``.
+    """
+    ts = F.col("timestamp")
+    timed = ts.isNotNull() & ts.between(F.lit(0), F.lit(MAX_EVENT_MS))
+    mismatch = F.when(timed, ~F.col("dt").eqNullSafe(utc_date(ts))).otherwise(F.col("dt").isNotNull())
+    groups = records.groupBy("dt", "timestamp", "hashtags").agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    per_group = groups.select(
+        "dt",
+        n,
+        F.when(ts.isNull(), n).otherwise(0).alias("null_ts"),
+        F.when(F.col("hashtags").isNull(), n).otherwise(0).alias("null_list"),
+        F.when(F.size("hashtags") == 0, n).otherwise(0).alias("empty_list"),
+        (F.coalesce(F.size(F.filter("hashtags", lambda t: t.isNull())), F.lit(0)) * n).alias("null_items"),
+        F.when(mismatch, n).otherwise(0).alias("mismatch"),
+    )
+    return per_group.groupBy("dt").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.sum("null_ts").cast("long").alias("null_timestamps"),
+        F.sum("null_list").cast("long").alias("null_lists"),
+        F.sum("empty_list").cast("long").alias("empty_lists"),
+        F.sum("null_items").cast("long").alias("null_elements"),
+        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        F.sum("mismatch").cast("long").alias("dt_mismatches"),
+    )

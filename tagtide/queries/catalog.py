@@ -75,4 +75,5 @@ JOBS: dict[str, Job] = {
     "hashtag_pagerank": graphs.hashtag_pagerank,
     "hashtag_clusters": graphs.hashtag_clusters,
     "forecast_mentions": graphs.forecast_mentions,
+    "archive_quality_report": analytics.archive_quality_report,
 }

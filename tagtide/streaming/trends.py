@@ -23,17 +23,16 @@ from tagtide.sinks.trend_store import TREND_COLUMNS, TREND_DDL, replace_windows
 from tagtide.streaming.runner import await_all, table_stream, with_trigger
 
 
-def event_mentions(records: DataFrame) -> DataFrame:
-    """``event_time, hashtag`` for every mention in a timed record of a stream."""
-    timed = records.where(is_timed("timestamp"))
-    return timed.select(
-        F.timestamp_millis("timestamp").alias("event_time"), F.explode(mentions_of("hashtags")).alias("hashtag")
-    )
-
-
 def closed_window_counts(records: DataFrame, duration_ms: int, delay_ms: int) -> DataFrame:
-    """Mentions per tag and tumbling window, emitted once the watermark passes the window."""
-    mentions = event_mentions(records).withWatermark("event_time", f"{delay_ms} milliseconds")
+    """Mentions per tag and tumbling window, emitted once the watermark passes the window.
+
+    The watermark follows the largest event time of timed records, whether
+    or not they carry tags.
+    """
+    timed = records.where(is_timed("timestamp")).withColumn("event_time", F.timestamp_millis("timestamp"))
+    mentions = timed.withWatermark("event_time", f"{delay_ms} milliseconds").select(
+        "event_time", F.explode(mentions_of("hashtags")).alias("hashtag")
+    )
     counts = mentions.groupBy(F.window("event_time", f"{duration_ms} milliseconds"), "hashtag").agg(
         F.count(F.lit(1)).alias("mentions")
     )
@@ -128,8 +127,8 @@ def running_counts(spark: SparkSession, records: DataFrame, root: str, available
 
 
 def late_rows(records: DataFrame, duration_ms: int, watermark_ms: int) -> DataFrame:
-    """Rows of one micro-batch whose window had closed under the watermark in force for it."""
-    timed = records.where(is_timed("timestamp"))
+    """Tagged rows of one micro-batch whose window had closed under the watermark in force for it."""
+    timed = records.where(is_timed("timestamp") & (F.size(mentions_of("hashtags")) > 0))
     end = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(duration_ms)) + F.lit(duration_ms)
     return timed.where(end <= F.lit(watermark_ms))
 
