@@ -28,10 +28,15 @@ def _zigzag_sql(v: str) -> str:
 
 
 def _varint_hex_sql(z: str) -> str:
-    """Hex text of the unsigned LEB128 varint of the 64-bit pattern ``z``."""
-    nbytes = f"(1 + size(filter(sequence(1, 9), j -> shiftrightunsigned({z}, 7 * j) != 0)))"
-    byte = f"((shiftrightunsigned({z}, 7 * i) & 127) | IF(i < {nbytes} - 1, 128, 0))"
-    return f"array_join(transform(sequence(0, {nbytes} - 1), i -> lpad(hex({byte}), 2, '0')), '')"
+    """Hex text of the unsigned LEB128 varint of the 64-bit pattern ``z``.
+
+    Byte i carries bits 7i..7i+6 and has its high bit set when any higher
+    bit is set; bytes after the first are kept only while bits remain.
+    """
+    more = f"(i < 9 AND shiftrightunsigned({z}, 7 * (i + 1)) != 0)"
+    byte = f"((shiftrightunsigned({z}, 7 * i) & 127) | IF({more}, 128, 0))"
+    keep = f"(i = 0 OR shiftrightunsigned({z}, 7 * i) != 0)"
+    return f"array_join(transform(filter(sequence(0, 9), i -> {keep}), i -> lpad(hex({byte}), 2, '0')), '')"
 
 
 def encode_long_datum(col: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,31 +31,16 @@ def tag_set(hashtags: str | Column) -> Column:
     return F.array_sort(F.array_distinct(mentions_of(hashtags)))
 
 
-def tag_pairs(tag_set_col: str | Column) -> Column:
-    """Every unordered pair ``(tag_a < tag_b)`` of a sorted distinct tag set.
+def explode_pairs(df: DataFrame, hashtags: str = "hashtags", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row ``tag_a, tag_b`` (``tag_a < tag_b``) per unordered pair of distinct tags in each record.
 
-    A record holds at most a few dozen tags, so the pairs of one record are a
-    small bounded array; no join or cross product is involved.
+    Two generators over the record's distinct tag set: each tag, then every
+    larger tag of the same set.  A record holds a few dozen tags at most, so
+    its pairs are bounded; no join or cross product is involved.
     """
-    s = _col(tag_set_col)
-    n = F.size(s)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-            lambda i: F.transform(
-                F.sequence(i + 1, F.greatest(n, i + 1)),
-                lambda j: F.struct(F.element_at(s, i).alias("tag_a"), F.element_at(s, j).alias("tag_b")),
-            ),
-        )
-    )
-
-
-def record_pairs(hashtags: str | Column) -> Column:
-    """Pairs of distinct tags in one record (empty for fewer than two tags)."""
-    s = tag_set(hashtags)
-    return F.when(F.size(s) >= 2, tag_pairs(s)).otherwise(
-        F.array().cast("array<struct<tag_a:string,tag_b:string>>")
-    )
+    s = df.select(*keep, tag_set(hashtags).alias("_set"))
+    firsts = s.select(*keep, "_set", F.explode("_set").alias("tag_a"))
+    return firsts.select(*keep, "tag_a", F.explode(F.filter("_set", lambda t: t > F.col("tag_a"))).alias("tag_b"))
 
 
 def _fold(text: str | None) -> str | None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import fold_tag, mention_count, mentions_of, record_pairs, tag_set
+from tagtide.functions.tags import explode_pairs, fold_tag, mention_count, mentions_of, tag_set
 from tagtide.functions.time import DAY_MS, HOUR_MS, MAX_EVENT_MS, utc_date, utc_hour, window_start
 from tagtide.operators.mentions import (
     explode_hashtags,
@@ -296,8 +296,7 @@ def hashtag_sessions(records: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int
 
 def hashtag_cooccurrence(records: DataFrame) -> DataFrame:
     """Records mentioning each unordered pair of distinct tags (``tag_a < tag_b``)."""
-    pairs = records.select(F.explode(record_pairs("hashtags")).alias("p"))
-    return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(_count("records"))
+    return explode_pairs(records).groupBy("tag_a", "tag_b").agg(_count("records"))
 
 
 def related_hashtags(records: DataFrame, tag: str, k: int = 20) -> DataFrame:
@@ -316,8 +315,8 @@ def hashtag_association_rules(records: DataFrame, min_support: int = 100) -> Dat
     n_baskets = baskets.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     singles = baskets.select(F.explode("basket").alias("tag")).groupBy("tag").agg(_count("n_tag"))
     pairs = (
-        baskets.select(F.explode(record_pairs("basket")).alias("p"))
-        .groupBy(F.col("p.tag_a").alias("a"), F.col("p.tag_b").alias("b"))
+        explode_pairs(baskets, "basket")
+        .groupBy(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
         .agg(_count("support"))
         .where(F.col("support") >= min_support)
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import record_pairs
+from tagtide.functions.tags import explode_pairs
 from tagtide.operators.mentions import explode_hashtags
 from tagtide.session import checkpoint_root
 
@@ -27,8 +27,9 @@ def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
 
 def cooccurrence_edges(records: DataFrame, min_records: int) -> DataFrame:
     """Undirected edges ``a < b`` with weight ``w`` = records holding both, kept when ``w >= min_records``."""
-    pairs = records.select(F.explode(record_pairs("hashtags")).alias("p"))
-    counts = pairs.groupBy(F.col("p.tag_a").alias("a"), F.col("p.tag_b").alias("b")).agg(F.count(F.lit(1)).alias("w"))
+    counts = explode_pairs(records).groupBy(F.col("tag_a").alias("a"), F.col("tag_b").alias("b")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
     return counts.where(F.col("w") >= min_records)
 
 
@@ -72,7 +73,7 @@ def pagerank(
     records: DataFrame,
     min_records: int,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_rounds: int = 300,
 ) -> DataFrame:
     """``hashtag, pagerank`` on the weighted graph: PR(v) = (1-d)/V + d * sum PR(u) w(u,v)/W(u).

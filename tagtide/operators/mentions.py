@@ -44,7 +44,9 @@ def _window_starts(ts: Column, duration_ms: int, slide_ms: int) -> Column:
     """Starts of every sliding window holding ``ts`` (multiples of the slide)."""
     last = window_start(ts, slide_ms)
     n = -(-duration_ms // slide_ms)  # ceil(duration / slide)
-    starts = F.sequence(last - F.lit((n - 1) * slide_ms), last, F.lit(slide_ms))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: last - i.cast("long") * F.lit(slide_ms))
+    if duration_ms % slide_ms == 0:
+        return starts  # each of the n windows holds ts
     return F.filter(starts, lambda s: s > ts - F.lit(duration_ms))
 
 

@@ -59,7 +59,7 @@ def quarantine_reason(kind: Column, f: Column) -> Column:
     tag_list_ok = f.getField("entities").getField("hashtags").isNotNull()
     return (
         F.when(kind.isin("blank", "malformed", "notice"), kind)
-        .when((kind == "post") & ~tag_list_ok, F.lit("notag_list_of"))
+        .when((kind == "post") & ~tag_list_ok, F.lit("no_tag_list"))
     )
 
 
