@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import analytics as a
-from tagtide.sources.tables import read_archive_records
+from tagtide.sources.tables import read_archive_records, spread
 
 # The tag every lookup example follows, and the service period of the data.
 FOCUS_TAG = "vyntrel"
@@ -14,7 +14,7 @@ SERVICE_LAST_DAY = "2024-01-30"
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_archive_records(spark, tables_dir)
+    return spread(read_archive_records(spark, tables_dir))
 
 
 def rising_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import forecast, graph
 from tagtide.queries.analytics import SERVICE_FIRST_DAY, SERVICE_LAST_DAY
-from tagtide.sources.tables import read_archive_records
+from tagtide.sources.tables import read_archive_records, spread
 
 MIN_RECORDS = 5
 
 
 def hashtag_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected communities of tags joined in at least five records."""
-    return graph.connected_components(spark, read_archive_records(spark, tables_dir), MIN_RECORDS)
+    return graph.connected_components(spark, spread(read_archive_records(spark, tables_dir)), MIN_RECORDS)
 
 
 def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of tags in the weighted co-occurrence graph."""
-    return graph.pagerank(spark, read_archive_records(spark, tables_dir), MIN_RECORDS, damping=0.85)
+    return graph.pagerank(spark, spread(read_archive_records(spark, tables_dir)), MIN_RECORDS, damping=0.85)
 
 
 def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic clusters of tags by the company they keep."""
-    return graph.topic_clusters(spark, read_archive_records(spark, tables_dir), MIN_RECORDS)
+    return graph.topic_clusters(spark, spread(read_archive_records(spark, tables_dir)), MIN_RECORDS)
 
 
 def forecast_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day forecast for the hundred leading tags, from the service period's history."""
-    return forecast.forecast_next_day(read_archive_records(spark, tables_dir), SERVICE_FIRST_DAY, SERVICE_LAST_DAY)
+    return forecast.forecast_next_day(spread(read_archive_records(spark, tables_dir)), SERVICE_FIRST_DAY, SERVICE_LAST_DAY)

@@ -21,6 +21,7 @@ from tagtide.sources.tables import (
     read_feed_lines,
     read_legacy_archive,
     read_topic_snapshot,
+    spread,
 )
 from tagtide.sources.topic import read_topic_table
 
@@ -34,48 +35,48 @@ SAMPLE_FRACTION = 0.25
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line classified, with the post fields the jobs use."""
-    return posts.parse_feed_lines(read_feed_lines(spark, tables_dir))
+    return posts.parse_feed_lines(spread(read_feed_lines(spark, tables_dir)))
 
 
 def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the producer and return the lines it set aside, with reasons."""
-    out = producer.publish_feed(read_feed_lines(spark, tables_dir), scratch_path(spark, "producer"), LANGUAGE)
+    out = producer.publish_feed(spread(read_feed_lines(spark, tables_dir)), scratch_path(spark, "producer"), LANGUAGE)
     return producer.read_quarantine(spark, out)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable quarter of the feed's posts, chosen by a hash of the post id."""
-    return posts.sample_posts(read_feed_lines(spark, tables_dir), SAMPLE_FRACTION)
+    return posts.sample_posts(spread(read_feed_lines(spark, tables_dir)), SAMPLE_FRACTION)
 
 
 def ingest_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the producer; return the published messages decoded to their wire fields."""
-    out = producer.publish_feed(read_feed_lines(spark, tables_dir), scratch_path(spark, "producer"), LANGUAGE)
+    out = producer.publish_feed(spread(read_feed_lines(spark, tables_dir)), scratch_path(spark, "producer"), LANGUAGE)
     return producer.read_published_records(spark, out)
 
 
 def feed_to_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records the archive holds after producer and consumer handle the feed."""
-    return posts.feed_to_archive_records(read_feed_lines(spark, tables_dir), LANGUAGE)
+    return posts.feed_to_archive_records(spread(read_feed_lines(spark, tables_dir)), LANGUAGE)
 
 
 def dedupe_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per post id; ids are remembered so a later run skips them."""
     from tagtide.plans.dedupe import ingest_new_posts
 
-    return ingest_new_posts(spark, read_feed_lines(spark, tables_dir), scratch_path(spark, "posts"))
+    return ingest_new_posts(spark, spread(read_feed_lines(spark, tables_dir)), scratch_path(spark, "posts"))
 
 
 def feed_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing day, line kinds, English posts, tagged ones and distinct posts."""
-    return posts.feed_daily_profile(read_feed_lines(spark, tables_dir), LANGUAGE)
+    return posts.feed_daily_profile(spread(read_feed_lines(spark, tables_dir)), LANGUAGE)
 
 
 def sampled_trend_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily top ten estimated from a quarter sample of the feed's posts."""
     from tagtide.operators.sampling import sampled_daily_trends
 
-    return sampled_daily_trends(read_feed_lines(spark, tables_dir), SAMPLE_FRACTION, LANGUAGE, k=10)
+    return sampled_daily_trends(spread(read_feed_lines(spark, tables_dir)), SAMPLE_FRACTION, LANGUAGE, k=10)
 
 
 # ------------------------------------------------------------------ consumer
@@ -83,12 +84,12 @@ def sampled_trend_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the tweets topic with the source's envelope columns."""
-    return read_topic_table(read_topic_snapshot(spark, tables_dir), TOPIC)
+    return read_topic_table(spread(read_topic_snapshot(spark, tables_dir)), TOPIC)
 
 
 def quarantine_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose payload does not fully decode, kept with the reason."""
-    flagged = msg.quarantine_messages(read_topic_snapshot(spark, tables_dir), TOPIC)
+    flagged = msg.quarantine_messages(spread(read_topic_snapshot(spark, tables_dir)), TOPIC)
     path = scratch_path(spark, "topic-quarantine")
     flagged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("partition", "offset", "reason")
@@ -101,7 +102,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     read_consumer_offsets(spark, tables_dir).write.parquet(commits_path)
     written = consumer.resume_batch(
         spark,
-        read_topic_snapshot(spark, tables_dir),
+        spread(read_topic_snapshot(spark, tables_dir)),
         consumer.read_commits(spark, commits_path),
         "archive",
         f"{root}/archive",
@@ -114,7 +115,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive and document sinks, each resuming from its own committed offsets."""
     pending = msg.fan_out_pending(
-        read_topic_snapshot(spark, tables_dir), read_consumer_offsets(spark, tables_dir), ["archive", "documents"], TOPIC
+        spread(read_topic_snapshot(spark, tables_dir)), read_consumer_offsets(spark, tables_dir), ["archive", "documents"], TOPIC
     )
     root = scratch_path(spark, "fan-out")
     from tagtide.plans.fan_out import write_per_sink
@@ -124,32 +125,32 @@ def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour, messages arriving more than five minutes or an hour late."""
-    return msg.late_arrivals(read_topic_snapshot(spark, tables_dir), TOPIC)
+    return msg.late_arrivals(spread(read_topic_snapshot(spark, tables_dir)), TOPIC)
 
 
 def ingest_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition, approximate lateness percentiles."""
-    return msg.ingest_lag_percentiles(read_topic_snapshot(spark, tables_dir), TOPIC)
+    return msg.ingest_lag_percentiles(spread(read_topic_snapshot(spark, tables_dir)), TOPIC)
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads published more than once."""
-    return msg.duplicate_payloads(read_topic_snapshot(spark, tables_dir), TOPIC)
+    return msg.duplicate_payloads(spread(read_topic_snapshot(spark, tables_dir)), TOPIC)
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing offsets per topic partition."""
-    return msg.offset_gaps(read_topic_snapshot(spark, tables_dir))
+    return msg.offset_gaps(spread(read_topic_snapshot(spark, tables_dir)))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sink and partition: committed position, end and messages still waiting."""
-    return msg.consumer_lag(read_topic_snapshot(spark, tables_dir), read_consumer_offsets(spark, tables_dir))
+    return msg.consumer_lag(spread(read_topic_snapshot(spark, tables_dir)), read_consumer_offsets(spark, tables_dir))
 
 
 def topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and payload bytes per partition and hour of arrival."""
-    return msg.topic_throughput(read_topic_snapshot(spark, tables_dir))
+    return msg.topic_throughput(spread(read_topic_snapshot(spark, tables_dir)))
 
 
 # -------------------------------------------------------------------- archive
@@ -158,20 +159,20 @@ def topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_archive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the archive in the legacy per-column Avro layout; return the Avro rows."""
     path = scratch_path(spark, "legacy-avro")
-    legacy.write_legacy_avro(read_archive_records(spark, tables_dir), path)
+    legacy.write_legacy_avro(spread(read_archive_records(spark, tables_dir)), path)
     return legacy.read_legacy_avro(spark, path).select("timestamp", "hashtags")
 
 
 def migrate_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the legacy archive into the typed, date-partitioned layout; return the typed rows."""
     path = scratch_path(spark, "migrated-archive")
-    legacy.migrate_legacy_archive(read_legacy_archive(spark, tables_dir), path)
+    legacy.migrate_legacy_archive(spread(read_legacy_archive(spark, tables_dir)), path)
     return read_archive(spark, path)
 
 
 def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the archive into few large files per day; return the rewritten rows."""
-    return compact(spark, read_archive_records(spark, tables_dir), scratch_path(spark, "compacted-archive"))
+    return compact(spark, spread(read_archive_records(spark, tables_dir)), scratch_path(spark, "compacted-archive"))
 
 
 def ingest_topic_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

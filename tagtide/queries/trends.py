@@ -6,44 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.time import DAY_MS, HOUR_MS, WEEK_MS
 from tagtide.operators import mentions as m
-from tagtide.sources.tables import read_archive_records
+from tagtide.sources.tables import read_archive_records, spread
+
+
+def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_archive_records(spark, tables_dir))
 
 
 def daily_top3_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most mentioned hashtags of each UTC day."""
-    return m.trends(read_archive_records(spark, tables_dir), DAY_MS, 3)
+    return m.trends(_archive(spark, tables_dir), DAY_MS, 3)
 
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per mention with its record's event time (null kept)."""
-    return m.explode_hashtags(read_archive_records(spark, tables_dir))
+    return m.explode_hashtags(_archive(spark, tables_dir))
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time mentions of every tag."""
-    return m.hashtag_counts(read_archive_records(spark, tables_dir))
+    return m.hashtag_counts(_archive(spark, tables_dir))
 
 
 def windowed_counts_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per tag in hourly tumbling windows."""
-    return m.windowed_counts(read_archive_records(spark, tables_dir), HOUR_MS)
+    return m.windowed_counts(_archive(spark, tables_dir), HOUR_MS)
 
 
 def windowed_counts_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per tag in one-hour windows sliding every fifteen minutes."""
-    return m.windowed_counts(read_archive_records(spark, tables_dir), HOUR_MS, 15 * 60_000)
+    return m.windowed_counts(_archive(spark, tables_dir), HOUR_MS, 15 * 60_000)
 
 
 def top_trends_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten tags of each hourly window."""
-    return m.trends(read_archive_records(spark, tables_dir), HOUR_MS, 10)
+    return m.trends(_archive(spark, tables_dir), HOUR_MS, 10)
 
 
 def top_trends_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten tags over the whole archive, whatever the timestamps."""
-    return m.top_trends_overall(m.hashtag_counts(read_archive_records(spark, tables_dir)), 10)
+    return m.top_trends_overall(m.hashtag_counts(_archive(spark, tables_dir)), 10)
 
 
 def weekly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten tags of each seven-day window (weeks start on Thursday, as epoch 0 did)."""
-    return m.trends(read_archive_records(spark, tables_dir), WEEK_MS, 10)
+    return m.trends(_archive(spark, tables_dir), WEEK_MS, 10)
