@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.json import (
+    MESSAGE_DDL,
     decode_message,
     encode_message,
     has_key,
@@ -30,12 +31,34 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic))
 
 
+def decode_payload(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``value`` as text; null when null, empty or not valid UTF-8."""
+    return messages.select(*keep, message_payload_text("value").alias("value"))
+
+
+def parse_messages(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``record`` struct parsed permissively from the JSON text (nulls for anything unreadable)."""
+    return df.select(*keep, F.from_json("value", MESSAGE_DDL).alias("record"))
+
+
+def flatten_record(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lifts the record's fields to columns and drops the envelope."""
+    return df.select(*keep, "record.*")
+
+
+def cast_timestamp(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``timestamp`` text to a 64-bit integer (null unless an optionally signed integer) and ``dt``."""
+    ts = integer_text_to_long(F.col("timestamp"))
+    return df.select(*keep, ts.alias("timestamp"), "hashtags").withColumn("dt", archive_dt("timestamp"))
+
+
 def decode_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``timestamp long, hashtags array<string>, dt date`` for every message (plus ``keep`` columns)."""
-    decoded = messages.select(*keep, decode_message("value").alias("r"))
-    return decoded.select(
-        *keep, F.col("r.timestamp").alias("timestamp"), F.col("r.hashtags").alias("hashtags")
-    ).withColumn("dt", archive_dt("timestamp"))
+    """``timestamp long, hashtags array<string>, dt date`` for every message (plus ``keep`` columns).
+
+    One row per message: payload to text, permissive JSON parse, flatten,
+    integer timestamp.  All four steps are projections of one stage.
+    """
+    return cast_timestamp(flatten_record(parse_messages(decode_payload(messages, keep), keep), keep), keep)
 
 
 def encode_records(records: DataFrame) -> DataFrame:

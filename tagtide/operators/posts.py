@@ -104,30 +104,48 @@ def sample_posts(lines: DataFrame, fraction: float = 0.25) -> DataFrame:
     return sample_by_id(posts, fraction)
 
 
+def drop_deletes(classified: DataFrame) -> DataFrame:
+    """JSON objects without a top-level ``delete`` key (a null value still counts as a delete)."""
+    return classified.where(F.col("keys").isNotNull() & ~has_key(F.col("keys"), "delete"))
+
+
+def filter_language(classified: DataFrame, language: str = "en") -> DataFrame:
+    """Lines whose ``lang`` equals ``language`` exactly (case-sensitive; missing fails)."""
+    return classified.where(F.col("f").getField("lang") == F.lit(language))
+
+
+def extract_hashtags(classified: DataFrame) -> DataFrame:
+    """Adds ``hashtags``: the ``text`` of each ``entities.hashtags`` entry, in order, nulls kept."""
+    return classified.withColumn("hashtags", tag_list_of(F.col("f")))
+
+
+def require_hashtags(df: DataFrame) -> DataFrame:
+    """Lines whose ``entities.hashtags`` is an array with at least one entry."""
+    return df.where(F.size(F.col("f").getField("entities").getField("hashtags")) > 0)
+
+
+def to_records(df: DataFrame) -> DataFrame:
+    """The two-field wire record: ``timestamp`` (text, null when missing) and ``hashtags``."""
+    return df.select(F.col("f").getField("timestamp_ms").alias("timestamp"), "hashtags")
+
+
+def post_text(classified: DataFrame) -> DataFrame:
+    """``id, text`` of posts, for the producer's log."""
+    return posts_only(classified).select(F.col("f.id").alias("id"), F.col("f.text").alias("text"))
+
+
 def producer_selection(classified: DataFrame, language: str = "en") -> DataFrame:
     """Lines the producer publishes: JSON objects, not deletes, in ``language``, with tags.
 
-    Output ``timestamp`` (text, as sent on the wire) and ``hashtags``.
+    Output ``timestamp`` (text, as sent on the wire) and ``hashtags``.  Tags
+    come from the entity list only, never from the post text.
     """
-    f = F.col("f")
-    raw_tags = f.getField("entities").getField("hashtags")
-    keep = (
-        F.col("keys").isNotNull()
-        & ~has_key(F.col("keys"), "delete")
-        & (f.getField("lang") == F.lit(language))
-        & (F.size(raw_tags) > 0)
-    )
-    return classified.where(keep).select(
-        f.getField("timestamp_ms").alias("timestamp"), tag_list_of(f).alias("hashtags")
-    )
+    return to_records(extract_hashtags(require_hashtags(filter_language(drop_deletes(classified), language))))
 
 
 def post_text_log(classified: DataFrame, language: str = "en") -> DataFrame:
     """``id, text`` of every post in ``language`` that is not a delete, tagged or not."""
-    f = F.col("f")
-    return posts_only(classified).where(f.getField("lang") == F.lit(language)).select(
-        f.getField("id").alias("id"), f.getField("text").alias("text")
-    )
+    return post_text(filter_language(classified, language))
 
 
 def feed_messages(lines: DataFrame, language: str = "en") -> DataFrame:

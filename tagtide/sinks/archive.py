@@ -32,9 +32,19 @@ def write_archive(records: DataFrame, path: str, fmt: str = "parquet", mode: str
     )
 
 
-def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The archive with its ``dt`` partition column (a date, null for untimed rows)."""
-    return spark.read.format(fmt).schema(ARCHIVE_DDL).load(path)
+def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", from_ms: int | None = None) -> DataFrame:
+    """The archive with its ``dt`` partition column (a date, null for untimed rows).
+
+    With ``from_ms``, only records with a usable event time at or after it
+    are returned, and only the ``dt`` partitions that can hold them (plus
+    the null partition) are listed and read.
+    """
+    archive = spark.read.format(fmt).schema(ARCHIVE_DDL).load(path)
+    if from_ms is None:
+        return archive
+    from tagtide.operators.analytics import archive_since
+
+    return archive_since(archive, from_ms)
 
 
 def compact_archive(

@@ -44,3 +44,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             if q.isActive:
                 q.stop()
         raise
+
+
+def for_each_batch(stream: DataFrame, writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hand every micro-batch, with its id, to ``writer(batch_df, batch_id)``; resumable from ``checkpoint``."""
+    q = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    return with_trigger(q, available_now).start()
