@@ -445,3 +445,40 @@ def archive_quality_report(records: DataFrame) -> DataFrame:
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         F.sum("mismatch").cast("long").alias("dt_mismatches"),
     )
+
+
+# ------------------------------------------------------------- trend history
+
+
+def trend_lifetimes(records: DataFrame, k: int = 10) -> DataFrame:
+    """How long each tag held a place in the daily top k.
+
+    ``hashtag, days_in_top, first_top_day, last_top_day, best_rank,
+    peak_mentions``; computed from the ranked daily tops (at most k rows per
+    day), so the final aggregation is small whatever the archive size.
+    """
+    tops = top_trends_per_window(windowed_counts(records, DAY_MS), k)
+    day = utc_date("window_start_ms")
+    return tops.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("days_in_top"),
+        F.min(day).alias("first_top_day"),
+        F.max(day).alias("last_top_day"),
+        F.min("rank").alias("best_rank"),
+        F.max("mentions").alias("peak_mentions"),
+    )
+
+
+def hourly_activity_profile(records: DataFrame) -> DataFrame:
+    """Daily rhythm: timed records, mentions and distinct tags per UTC hour of day (0-23)."""
+    timed = timed_records(records).select(utc_hour("timestamp").alias("hour"), "hashtags")
+    per_hour = timed.groupBy("hour").agg(
+        _count("records"), F.sum(mention_count("hashtags")).cast("long").alias("mentions")
+    )
+    tags = (
+        timed.select("hour", F.explode(mentions_of("hashtags")).alias("hashtag"))
+        .groupBy("hour")
+        .agg(F.countDistinct("hashtag").alias("distinct_tags"))
+    )
+    return per_hour.join(tags, "hour", "left").select(
+        "hour", "records", "mentions", F.coalesce("distinct_tags", F.lit(0)).cast("long").alias("distinct_tags")
+    )

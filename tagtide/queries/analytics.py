@@ -120,3 +120,13 @@ def read_archive_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date partition: rows, nulls, empty lists, null elements, repeats and date mismatches."""
     return a.archive_quality_report(_archive(spark, tables_dir))
+
+
+def trend_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each tag stayed in the daily top ten, its best rank and peak mentions."""
+    return a.trend_lifetimes(_archive(spark, tables_dir), k=10)
+
+
+def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed records, mentions and distinct tags by UTC hour of day."""
+    return a.hourly_activity_profile(_archive(spark, tables_dir))

@@ -76,4 +76,6 @@ JOBS: dict[str, Job] = {
     "hashtag_clusters": graphs.hashtag_clusters,
     "forecast_mentions": graphs.forecast_mentions,
     "archive_quality_report": analytics.archive_quality_report,
+    "trend_lifetimes": analytics.trend_lifetimes,
+    "hourly_activity_profile": analytics.hourly_activity_profile,
 }
