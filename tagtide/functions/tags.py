@@ -21,9 +21,15 @@ def mentions_of(hashtags: str | Column) -> Column:
     return F.filter(_col(hashtags), lambda t: t.isNotNull())
 
 
+def size_or_zero(arr: str | Column) -> Column:
+    """Array length, 0 for a null array, whatever the session's legacy ``size(null)`` setting."""
+    arr = _col(arr)
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
 def mention_count(hashtags: str | Column) -> Column:
     """Number of non-null elements; 0 for a null list."""
-    return F.coalesce(F.size(mentions_of(hashtags)), F.lit(0)).cast("long")
+    return size_or_zero(mentions_of(hashtags)).cast("long")
 
 
 def tag_set(hashtags: str | Column) -> Column:

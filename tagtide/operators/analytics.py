@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import explode_pairs, fold_tag, mention_count, mentions_of, tag_set
+from tagtide.functions.tags import explode_pairs, fold_tag, mention_count, mentions_of, size_or_zero, tag_set
 from tagtide.functions.time import DAY_MS, HOUR_MS, MAX_EVENT_MS, utc_date, utc_hour, window_start
 from tagtide.operators.mentions import (
     explode_hashtags,
@@ -433,7 +433,7 @@ def archive_quality_report(records: DataFrame) -> DataFrame:
         F.when(ts.isNull(), n).otherwise(0).alias("null_ts"),
         F.when(F.col("hashtags").isNull(), n).otherwise(0).alias("null_list"),
         F.when(F.size("hashtags") == 0, n).otherwise(0).alias("empty_list"),
-        (F.coalesce(F.size(F.filter("hashtags", lambda t: t.isNull())), F.lit(0)) * n).alias("null_items"),
+        (size_or_zero(F.filter("hashtags", lambda t: t.isNull())) * n).alias("null_items"),
         F.when(mismatch, n).otherwise(0).alias("mismatch"),
     )
     return per_group.groupBy("dt").agg(

@@ -19,6 +19,7 @@ from tagtide.functions.json import (
     tag_texts,
     top_level_keys,
 )
+from tagtide.functions.tags import size_or_zero
 from tagtide.functions.time import archive_dt, utc_date
 
 # Unsigned 32-bit range of the hash used for repeatable sampling.
@@ -192,7 +193,7 @@ def feed_daily_profile(lines: DataFrame, language: str = "en") -> DataFrame:
     f = F.col("f")
     is_post = kind == "post"
     is_lang = is_post & (f.getField("lang") == F.lit(language))
-    tagged = is_lang & (F.coalesce(F.size(f.getField("entities").getField("hashtags")), F.lit(0)) > 0)
+    tagged = is_lang & (size_or_zero(f.getField("entities").getField("hashtags")) > 0)
 
     def n(cond: Column, name: str) -> Column:
         return F.count(F.when(cond, F.lit(1))).alias(name)
