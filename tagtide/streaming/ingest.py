@@ -156,3 +156,32 @@ def publish_with_report(spark: SparkSession, lines: DataFrame, root: str, langua
     )
     await_all([q])
     return topic_path, metrics_path
+
+
+def resume_points(commits: DataFrame, sink: str, topic: str = "tweets") -> list[tuple[str, int, int]]:
+    """``(topic, partition, next_offset)`` of the sink's latest commit per partition.
+
+    One row per topic partition, so the list is bounded by the topic's
+    layout; it is read to the driver to build Kafka's ``startingOffsets``.
+    """
+    from tagtide.operators.messages import latest_commits
+
+    latest = latest_commits(commits.where((F.col("sink") == sink) & (F.col("topic") == topic)))
+    return [(r["topic"], r["partition"], r["committed_offset"]) for r in latest.collect()]
+
+
+def resume_kafka_archive(
+    spark: SparkSession, brokers, commits: DataFrame, sink: str, root: str, topic: str = "tweets"
+):
+    """Start the archive sink on Kafka from the sink's committed offsets (earliest where none).
+
+    Used when a consumer moves to a new checkpoint: partitions with a commit
+    resume at its ``next_offset``, the others from the earliest retained one.
+    """
+    from tagtide.sources.topic import read_topic, starting_offsets_json
+
+    points = resume_points(commits, sink, topic)
+    start = starting_offsets_json(points) if points else "earliest"
+    stream = read_topic(spark, brokers, topic, streaming=True, starting_offsets=start)
+    records = decoded_topic_stream(stream, topic)
+    return start_archive_sink(records, os.path.join(root, "archive"), os.path.join(root, "_checkpoints", "archive"), available_now=False)
