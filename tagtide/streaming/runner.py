@@ -31,14 +31,22 @@ def with_trigger(writer: DataStreamWriter, available_now: bool = True, interval:
     return writer
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to finish; on the first failure stop the rest and raise it."""
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> None:
+    """Wait for every query to finish; on the first failure stop the rest and raise it.
+
+    Queries are polled in turn, so a failing sink is noticed while the others
+    are still running, not only after they end.
+    """
+    pending = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
-            error = q.exception()
-            if error is not None:
-                raise error
+        while pending:
+            for q in list(pending):
+                finished = q.awaitTermination(None if len(pending) == 1 else poll_seconds)
+                if finished is None or finished:
+                    pending.remove(q)
+                    error = q.exception()
+                    if error is not None:
+                        raise error
     except BaseException:
         for q in queries:
             if q.isActive:

@@ -168,3 +168,25 @@ def test_delivery_report_counts_rows_and_failures(spark, folder):
         q.awaitTermination()
     failed = spark.read.parquet(os.path.join(root, "delivery")).collect()
     assert failed[0]["status"] == "failed" and "broker unreachable" in failed[0]["error"]
+
+
+def test_one_failing_sink_stops_the_others(spark, folder):
+    from tagtide.streaming.runner import await_all, table_stream
+
+    root = scratch_path(spark, "fail-fast")
+    stream = table_stream(spark, folder, "archive_records.parquet")
+
+    def failing(batch, batch_id):
+        raise RuntimeError("document store unreachable")  # made-up failure for the test
+
+    slow = (
+        stream.writeStream.format("parquet")
+        .option("path", os.path.join(root, "ok"))
+        .option("checkpointLocation", os.path.join(root, "ck-ok"))
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    bad = stream.writeStream.foreachBatch(failing).option("checkpointLocation", os.path.join(root, "ck-bad")).start()
+    with pytest.raises(Exception, match="unreachable"):
+        await_all([slow, bad])
+    assert not slow.isActive and not bad.isActive
