@@ -253,33 +253,29 @@ def hashtag_bursts(
     )
 
 
-def hashtag_sessions(records: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = HOUR_MS) -> DataFrame:
+def hashtag_sessions(records: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int | None = None) -> DataFrame:
     """Runs of a tag's mentions in which each follows the previous by less than ``gap_ms``.
 
-    Skew-safe in two stages.  Mentions are partitioned by (tag, time bucket),
-    so a tag with a large share of all mentions is spread over its buckets;
-    within a bucket, window functions cut the sorted times into fragments.
-    Then each tag's fragments (far fewer than its mentions) are stitched in
-    time order, joining a fragment to the previous one when it starts less
-    than ``gap_ms`` after that one's last mention.
+    Time is cut into buckets no longer than the gap, so any two mentions of a
+    tag in the same bucket are less than a gap apart and belong to one
+    session.  Each (tag, bucket) therefore reduces to one fragment (first
+    time, last time, count) with an ordinary hash aggregate, partially
+    aggregated before the shuffle however hot the tag is.  Fragments (at most
+    one per bucket of a tag's history) are then stitched in time order: a
+    fragment opens a new session when it starts a gap or more after the
+    previous fragment's last mention.
     """
-    m = timed_mentions(records).select(
-        "hashtag", F.col("timestamp").alias("ts"), F.floor(F.col("timestamp") / F.lit(bucket_ms)).alias("bucket")
-    )
-    points = m.repartition("hashtag", "bucket").groupBy("hashtag", "bucket", "ts").agg(_count("n"))
-    w1 = Window.partitionBy("hashtag", "bucket").orderBy("ts")
-    cut = F.coalesce((F.col("ts") - F.lag("ts").over(w1)) >= gap_ms, F.lit(True)).cast("int")
+    bucket_ms = gap_ms if bucket_ms is None else min(bucket_ms, gap_ms)
     fragments = (
-        points.withColumn("cut", cut)
-        .withColumn("frag", F.sum("cut").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("hashtag", "bucket", "frag")
-        .agg(F.min("ts").alias("first_ms"), F.max("ts").alias("last_ms"), F.sum("n").alias("n"))
+        timed_mentions(records)
+        .groupBy("hashtag", F.floor(F.col("timestamp") / F.lit(bucket_ms)).alias("bucket"))
+        .agg(F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"), _count("n"))
     )
-    w2 = Window.partitionBy("hashtag").orderBy("first_ms")
-    cut2 = F.coalesce((F.col("first_ms") - F.lag("last_ms").over(w2)) >= gap_ms, F.lit(True)).cast("int")
+    w = Window.partitionBy("hashtag").orderBy("first_ms")
+    opens = F.coalesce((F.col("first_ms") - F.lag("last_ms").over(w)) >= gap_ms, F.lit(True)).cast("int")
     sessions = (
-        fragments.withColumn("cut", cut2)
-        .withColumn("session", F.sum("cut").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        fragments.withColumn("opens", opens)
+        .withColumn("session", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("hashtag", "session")
         .agg(F.min("first_ms").alias("session_start_ms"), F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"))
     )

@@ -164,3 +164,19 @@ def test_wire_messages_are_json_with_nulls(spark):
     values = [json.loads(bytes(r["value"]).decode("utf-8")) for r in encode_records(recs).collect()]
     assert values == [{"timestamp": None, "hashtags": ["x", None]}, {"timestamp": "5", "hashtags": []}]
     assert encode_records(recs).where(F.col("key").isNotNull()).count() == 0
+
+
+def test_session_boundaries(spark):
+    from tagtide.operators.analytics import hashtag_sessions
+
+    gap = 1_800_000
+    base = 1_704_067_200_000
+    # Made-up mention times: a run crossing bucket edges, a tie, and an exact-gap split.
+    times = [base + 10, base + gap - 1, base + gap + 5, base + 2 * gap + 4, base + 2 * gap + 4, base + 3 * gap + 4]
+    records = spark.createDataFrame([(t, ["x"]) for t in times] + [(base, ["y", None])], "timestamp long, hashtags array<string>")
+    got = sorted(tuple(r) for r in hashtag_sessions(records, gap).collect())
+    assert got == [
+        ("x", base + 10, base + 2 * gap + 4 + gap, 5),
+        ("x", base + 3 * gap + 4, base + 4 * gap + 4, 1),
+        ("y", base, base + gap, 1),
+    ]
