@@ -81,9 +81,10 @@ def pagerank(
     Every vertex has an edge, so no rank is lost to dangling vertices and the
     values keep summing to 1.  Iteration starts from the weighted-degree
     distribution (the walk's stationary distribution without teleports,
-    close to the answer) and stops once the largest change of any value,
-    relative to the value, falls below ``tolerance``; the distance left to
-    the fixed point is then at most about d / (1 - d) times that change.
+    close to the answer) and stops once the largest change of any value in
+    one round, relative to the value, falls below ``tolerance``; the
+    distance left to the fixed point is then at most about d / (1 - d) times
+    that change.
     """
     arcs = both_directions(cooccurrence_edges(records, min_records))
     out_weight = _cut(arcs.groupBy("src").agg(F.sum("w").alias("out_w")), spark)
@@ -102,19 +103,23 @@ def pagerank(
         ),
         spark,
     )
+    previous = ranks
     for round_no in range(1, max_rounds + 1):
         incoming = arcs.join(ranks.withColumnRenamed("hashtag", "src"), "src").groupBy(
             F.col("dst").alias("hashtag")
         ).agg(F.sum(F.col("share") * F.col("pagerank")).alias("inflow"))
-        new = incoming.select("hashtag", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("pagerank"))
-        if round_no % CHECKPOINT_EVERY:
-            ranks = new
+        ranks = incoming.select("hashtag", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("pagerank"))
+        phase = round_no % CHECKPOINT_EVERY
+        if phase == CHECKPOINT_EVERY - 1:
+            # Cut the round before a check too, so the check compares two
+            # written rounds and recomputes no lineage.
+            ranks = previous = _cut(ranks, spark)
+        if phase:
             continue
-        new = _cut(new, spark)
-        delta = new.join(ranks.withColumnRenamed("pagerank", "old"), "hashtag").agg(
+        ranks = _cut(ranks, spark)
+        delta = ranks.join(previous.withColumnRenamed("pagerank", "old"), "hashtag").agg(
             F.max(F.abs(F.col("pagerank") - F.col("old")) / F.col("pagerank")).alias("d")
         ).first()["d"]
-        ranks = new
         if delta is not None and delta < tolerance:
             break
     return ranks
