@@ -78,4 +78,5 @@ JOBS: dict[str, Job] = {
     "archive_quality_report": analytics.archive_quality_report,
     "trend_lifetimes": analytics.trend_lifetimes,
     "hourly_activity_profile": analytics.hourly_activity_profile,
+    "post_text_log": ingest.post_text_log,
 }

@@ -183,3 +183,9 @@ def ingest_topic_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     consume_topic_stream(spark, tables_dir, root, TOPIC)
     return read_archive(spark, f"{root}/archive")
 
+
+
+def post_text_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the producer; return the post texts it logs (every English, non-deleted post)."""
+    out = producer.publish_feed(spread(read_feed_lines(spark, tables_dir)), scratch_path(spark, "producer"), LANGUAGE)
+    return producer.read_post_log(spark, out)
