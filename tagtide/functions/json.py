@@ -40,8 +40,14 @@ def integer_text_to_long(text: str | Column) -> Column:
 
 
 def top_level_keys(value: str | Column) -> Column:
-    """Array of top-level keys, or null when the text is not a JSON object."""
-    return F.json_object_keys(_col(value))
+    """Array of top-level keys, or null when the text is not a JSON object.
+
+    Spark's JSON readers stop after the first complete value, so text after
+    the object is not seen by them; a JSON object's text must also end with
+    its closing brace, which rules such lines out.
+    """
+    value = _col(value)
+    return F.when(value.rlike(r"\}\s*$"), F.json_object_keys(value))
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -86,8 +92,10 @@ def decode_message(value: str | Column) -> Column:
     or number; its text must be a 64-bit integer.  Hashtag elements that are
     numbers keep their JSON text; null elements are kept.
     """
-    # from_json already yields nulls for anything that is not a JSON object.
-    parsed = F.from_json(message_payload_text(value), MESSAGE_DDL)
+    # from_json yields nulls for anything that is not a JSON object; text that
+    # continues after the object is ruled out by the closing-brace check.
+    text = message_payload_text(value)
+    parsed = F.when(text.rlike(r"\}\s*$"), F.from_json(text, MESSAGE_DDL))
     return F.struct(
         integer_text_to_long(parsed.getField("timestamp")).alias("timestamp"),
         parsed.getField("hashtags").alias("hashtags"),

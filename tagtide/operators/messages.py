@@ -37,8 +37,14 @@ def decode_payload(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def parse_messages(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``record`` struct parsed permissively from the JSON text (nulls for anything unreadable)."""
-    return df.select(*keep, F.from_json("value", MESSAGE_DDL).alias("record"))
+    """``record`` struct parsed permissively from the JSON text (nulls for anything unreadable).
+
+    Text that goes on after a complete object is not an object, so it must
+    end with the closing brace.
+    """
+    value = F.col("value")
+    record = F.when(value.rlike(r"\}\s*$"), F.from_json(value, MESSAGE_DDL))
+    return df.select(*keep, record.alias("record"))
 
 
 def flatten_record(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -35,6 +35,7 @@ FEED = [
     ('{"id":11,"lang":"en","text":"no entities"}', None),
     ("not json", None),
     ('{"id":12,"lang":"en","text":"trunc', None),
+    ('{"id":13,"lang":"en","text":"t","entities":{"hashtags":[{"text":"x"}]}} trailing', None),
     ("   ", None),
     ("", None),
 ]
@@ -61,6 +62,7 @@ PAYLOADS = [
     (b"", None, None),
     (None, None, None),
     (b'\xff\xfe{"timestamp":"1","hashtags":["bad"]}', None, None),  # made-up invalid UTF-8
+    (b'{"timestamp":"3","hashtags":["t"]} trailing', None, None),
 ]
 
 
@@ -79,10 +81,10 @@ def test_line_kinds(spark):
     )
     kinds = [r["kind"] for r in parse_feed_lines(lines).collect()]
     assert kinds.count("blank") == 2
-    assert kinds.count("malformed") == 2
+    assert kinds.count("malformed") == 3
     assert kinds.count("delete") == 2
     assert kinds.count("notice") == 1
-    assert kinds.count("post") == len(FEED) - 7
+    assert kinds.count("post") == len(FEED) - 8
 
 
 def test_every_payload_gives_exactly_one_record(spark):
@@ -106,7 +108,7 @@ def test_quarantine_reasons(spark):
     assert got == {
         4: "bad_timestamp", 5: "bad_timestamp", 8: "bad_timestamp", 9: "bad_timestamp",
         10: "bad_hashtags", 14: "malformed", 15: "malformed", 16: "malformed",
-        17: "empty_value", 18: "null_value", 19: "bad_utf8",
+        17: "empty_value", 18: "null_value", 19: "bad_utf8", 20: "malformed",
     }
 
 
