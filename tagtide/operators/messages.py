@@ -24,9 +24,6 @@ from tagtide.functions.json import (
 from tagtide.functions.time import archive_dt
 from tagtide.operators.joins import join_small
 
-ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-
-
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic))
 
