@@ -19,9 +19,9 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 """
 
 
-@pytest.fixture(scope="module")
-def sf001():
-    folder = tables_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    folder = tables_dir(request.param)
     con = duckdb_views(folder)
     edges = con.execute(EDGES_SQL).fetchall()
     tags = [r[0] for r in con.execute(
