@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.time import DAY_MS, window_start
+from tagtide.functions.time import DAY_MS
 from tagtide.operators.analytics import daily_documents
 from tagtide.operators.joins import join_small
 from tagtide.operators.mentions import trends
@@ -23,7 +23,7 @@ def trends_since(records: DataFrame, from_ms: int, duration_ms: int = DAY_MS, k:
     that bound reaches the scan as a pushed filter, so earlier files and row
     groups are skipped.
     """
-    first_start = from_ms - (from_ms % duration_ms) if from_ms >= 0 else window_start(F.lit(from_ms), duration_ms)
+    first_start = from_ms - from_ms % duration_ms  # Python's % floors, so this holds for any from_ms
     scoped = records.where(F.col("timestamp") >= F.lit(first_start))
     return trends(scoped, duration_ms, k)
 

@@ -13,7 +13,7 @@ from tagtide.operators import posts
 from tagtide.operators.posts import feed_to_archive_records
 from tagtide.plans import legacy, producer
 from tagtide.plans.dedupe import ingest_new_posts
-from tagtide.plans.store import fresh_trends
+from tagtide.plans.store import fresh_trends, store_after_replace
 from tagtide.queries import ingest, store, streams
 from tagtide.session import scratch_path
 from tagtide.sinks.archive import read_archive, write_archive
@@ -89,6 +89,7 @@ def test_trend_store_replace_is_idempotent(spark, folder):
     seed_store(read_stored_trends(spark, folder), path)
     replace_windows(fresh, path)
     once = rows(read_store(spark, path))
+    assert once == rows(store_after_replace(read_stored_trends(spark, folder), fresh))
     replace_windows(fresh, path)
     assert rows(read_store(spark, path)) == once
 
