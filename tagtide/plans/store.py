@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import DAY_MS
 from tagtide.operators.analytics import daily_documents
 from tagtide.operators.joins import join_small
 from tagtide.operators.mentions import trends
-from tagtide.sinks.trend_store import TREND_COLUMNS, replace_windows
+from tagtide.sinks.trend_store import TREND_COLUMNS, read_store, replace_windows, tombstones
 
 
 def fresh_trends(records: DataFrame, duration_ms: int = DAY_MS, k: int = 10) -> DataFrame:
@@ -34,10 +34,23 @@ def store_after_replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.select(*TREND_COLUMNS).unionByName(fresh.select(*TREND_COLUMNS))
 
 
-def recompute_into_store(records: DataFrame, store_path: str, from_ms: int, duration_ms: int = DAY_MS, k: int = 10) -> DataFrame:
-    """Replace the store's windows that end after ``from_ms`` with trends recomputed from the archive."""
+def recompute_into_store(
+    spark: SparkSession, records: DataFrame, store_path: str, from_ms: int, duration_ms: int = DAY_MS, k: int = 10
+) -> DataFrame:
+    """Replace the store's windows that end after ``from_ms`` with trends recomputed from the archive.
+
+    Stored windows in that range that no longer hold a timed mention are
+    emptied with a tombstone.  Their keys (one per window, bounded by the
+    period, not the data) are read before the write, so the store is never
+    read and overwritten by the same job.
+    """
     fresh = trends_since(records, from_ms, duration_ms, k)
-    replace_windows(fresh, store_path)
+    stored = read_store(spark, store_path).where(F.col("window_end_ms") > from_ms)
+    stale = stored.select("window_start_ms", "window_end_ms").distinct().join(
+        fresh.select("window_start_ms").distinct(), "window_start_ms", "left_anti"
+    )
+    gone = [(r["window_start_ms"], r["window_end_ms"]) for r in stale.collect()]
+    replace_windows(fresh.unionByName(tombstones(spark, gone)) if gone else fresh, store_path)
     return fresh
 
 

@@ -32,7 +32,7 @@ def write_trends_replace_windows(spark: SparkSession, tables_dir: str) -> DataFr
 def recompute_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute windows ending after 2024-01-15 00:00 UTC into the store; return the store."""
     path = _seeded_store(spark, tables_dir, "trend-store")
-    store.recompute_into_store(spread(read_archive_records(spark, tables_dir)), path, RECOMPUTE_FROM_MS, DAY_MS, 10)
+    store.recompute_into_store(spark, spread(read_archive_records(spark, tables_dir)), path, RECOMPUTE_FROM_MS, DAY_MS, 10)
     return read_store(spark, path)
 
 

@@ -3,12 +3,14 @@
 Rows are partitioned by ``window_start_ms``.  A write uses dynamic partition
 overwrite, so exactly the windows present in the new rows are replaced and
 every other window is left as it was; writing the same trends twice leaves
-the store as after one write.
+the store as after one write.  A window is emptied by writing its tombstone,
+a row with a null tag, which readers skip.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TREND_DDL = "window_end_ms bigint, hashtag string, mentions bigint, rank bigint, window_start_ms bigint"
 TREND_COLUMNS = ("window_start_ms", "window_end_ms", "hashtag", "mentions", "rank")
@@ -31,5 +33,14 @@ def seed_store(stored: DataFrame, path: str) -> None:
     stored.select(*TREND_COLUMNS).write.mode("errorifexists").partitionBy("window_start_ms").parquet(path)
 
 
+def tombstones(spark: SparkSession, windows: list[tuple[int, int]]) -> DataFrame:
+    """One null-tag row per ``(window_start_ms, window_end_ms)``: writing it empties the window."""
+    rows = [(start, end, None, None, None) for start, end in windows]
+    return spark.createDataFrame(
+        rows, "window_start_ms bigint, window_end_ms bigint, hashtag string, mentions bigint, rank bigint"
+    )
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TREND_DDL).parquet(path).select(*TREND_COLUMNS)
+    """The store's trend rows (tombstones of emptied windows are skipped)."""
+    return spark.read.schema(TREND_DDL).parquet(path).where(F.col("hashtag").isNotNull()).select(*TREND_COLUMNS)

@@ -64,9 +64,9 @@ def test_recompute_rerun_changes_nothing(spark, folder):
     path = scratch_path(spark, "recompute-twice")
     seed_store(read_stored_trends(spark, folder), path)
     archive = read_archive_records(spark, folder)
-    recompute_into_store(archive, path, 1_705_276_800_000)
+    recompute_into_store(spark, archive, path, 1_705_276_800_000)
     once = rows(read_store(spark, path))
-    recompute_into_store(archive, path, 1_705_276_800_000)
+    recompute_into_store(spark, archive, path, 1_705_276_800_000)
     assert rows(read_store(spark, path)) == once
 
 
@@ -114,3 +114,18 @@ def test_compaction_makes_fewer_files_and_keeps_rows(spark, folder):
     again = compact_archive(spark, compacted, scratch_path(spark, "compacted-again"))
     assert rows(again) == rows(archive)
     assert compacted.where(F.col("dt").isNull()).count() == archive.where(F.col("dt").isNull()).count()
+
+
+def test_recompute_empties_windows_without_fresh_rows(spark):
+    # Made-up store and archive: day 3 is stored but the archive holds nothing for it.
+    day = 86_400_000
+    stored = spark.createDataFrame(
+        [(0, day, "a", 5, 1), (2 * day, 3 * day, "b", 7, 1), (3 * day, 4 * day, "c", 9, 1)],
+        "window_start_ms bigint, window_end_ms bigint, hashtag string, mentions bigint, rank bigint",
+    )
+    archive = spark.createDataFrame([(2 * day + 5, ["x", "x", None])], "timestamp bigint, hashtags array<string>")
+    path = scratch_path(spark, "recompute-tombstone")
+    seed_store(stored, path)
+    recompute_into_store(spark, archive, path, 2 * day)
+    got = sorted(tuple(r) for r in read_store(spark, path).collect())
+    assert got == [(0, day, "a", 5, 1), (2 * day, 3 * day, "x", 2, 1)]
