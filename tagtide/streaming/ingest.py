@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.messages import decode_records, encode_records, of_topic
+from tagtide.operators.messages import decode_records, encode_records, latest_commits, of_topic
 from tagtide.operators.posts import classify_lines, producer_selection
 from tagtide.sinks.documents import append_documents
-from tagtide.sources.topic import broker_list
+from tagtide.sources.topic import broker_list, read_topic, starting_offsets_json
 from tagtide.streaming.runner import await_all, table_stream, with_trigger
 
 METRICS_DDL = "batch_id bigint, status string, n_rows bigint, error string, written_at timestamp"
@@ -65,8 +65,6 @@ def consume_topic_stream(spark: SparkSession, tables_dir: str, root: str, topic:
 
 def consume_kafka(spark: SparkSession, brokers, root: str, topic: str = "tweets") -> list:
     """Consumer over a live Kafka topic, from its earliest retained offset; runs until stopped."""
-    from tagtide.sources.topic import read_topic
-
     stream = read_topic(spark, brokers, topic, streaming=True)
     return fan_out(decoded_topic_stream(stream, topic), root, available_now=False)
 
@@ -164,8 +162,6 @@ def resume_points(commits: DataFrame, sink: str, topic: str = "tweets") -> list[
     One row per topic partition, so the list is bounded by the topic's
     layout; it is read to the driver to build Kafka's ``startingOffsets``.
     """
-    from tagtide.operators.messages import latest_commits
-
     latest = latest_commits(commits.where((F.col("sink") == sink) & (F.col("topic") == topic)))
     return [(r["topic"], r["partition"], r["committed_offset"]) for r in latest.collect()]
 
@@ -178,8 +174,6 @@ def resume_kafka_archive(
     Used when a consumer moves to a new checkpoint: partitions with a commit
     resume at its ``next_offset``, the others from the earliest retained one.
     """
-    from tagtide.sources.topic import read_topic, starting_offsets_json
-
     points = resume_points(commits, sink, topic)
     start = starting_offsets_json(points) if points else "earliest"
     stream = read_topic(spark, brokers, topic, streaming=True, starting_offsets=start)
