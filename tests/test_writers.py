@@ -191,3 +191,26 @@ def test_one_failing_sink_stops_the_others(spark, folder):
     with pytest.raises(Exception, match="unreachable"):
         await_all([slow, bad])
     assert not slow.isActive and not bad.isActive
+
+
+def test_console_and_for_each_batch(spark, folder, capsys):
+    from tagtide.sinks.console import write_console
+    from tagtide.streaming.runner import for_each_batch, table_stream
+
+    recs = read_archive_records(spark, folder).limit(3)  # three rows to print, not a result
+    assert write_console(recs, enabled=False) is None
+    write_console(recs, enabled=True, rows=3)
+    assert "hashtags" in capsys.readouterr().out
+
+    seen = []
+
+    def collect_counts(batch, batch_id):
+        seen.append((batch_id, batch.count()))
+
+    root = scratch_path(spark, "for-each-batch")
+    q = for_each_batch(table_stream(spark, folder, "archive_records.parquet"), collect_counts, os.path.join(root, "ck"))
+    q.awaitTermination()
+    assert sum(n for _, n in seen) == read_archive_records(spark, folder).count()
+    q2 = for_each_batch(table_stream(spark, folder, "archive_records.parquet"), collect_counts, os.path.join(root, "ck"))
+    q2.awaitTermination()
+    assert sum(n for _, n in seen) == read_archive_records(spark, folder).count()
