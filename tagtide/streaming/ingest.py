@@ -83,7 +83,14 @@ def start_topic_files_sink(messages: DataFrame, path: str, checkpoint: str, avai
     return with_trigger(writer, available_now).start()
 
 
-def start_kafka_sink(messages: DataFrame, brokers, checkpoint: str, topic: str = "tweets", retries: int | None = None):
+def start_kafka_sink(
+    messages: DataFrame,
+    brokers,
+    checkpoint: str,
+    topic: str = "tweets",
+    retries: int | None = None,
+    available_now: bool = False,
+):
     """Publish messages to Kafka (at-least-once), continuing from the checkpoint after a restart."""
     writer = (
         messages.writeStream.format("kafka")
@@ -93,7 +100,7 @@ def start_kafka_sink(messages: DataFrame, brokers, checkpoint: str, topic: str =
     )
     if retries is not None:
         writer = writer.option("kafka.retries", str(retries))
-    return writer.start()
+    return with_trigger(writer, available_now).start()
 
 
 def stream_feed_to_topic(spark: SparkSession, tables_dir: str, root: str, language: str = "en") -> str:
