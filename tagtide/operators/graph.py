@@ -49,7 +49,7 @@ def connected_components(spark: SparkSession, records: DataFrame, min_records: i
     """
     vertices = explode_hashtags(records, keep=()).select("hashtag").distinct()
     arcs = both_directions(cooccurrence_edges(records, min_records)).select("src", "dst")
-    arcs = _cut(arcs, spark)
+    arcs = _cut(arcs.repartition("src"), spark)
     labels = _cut(vertices.select("hashtag", F.col("hashtag").alias("component")), spark)
     for round_no in range(1, max_rounds + 1):
         offers = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").groupBy(
@@ -88,8 +88,13 @@ def pagerank(
     """
     arcs = both_directions(cooccurrence_edges(records, min_records))
     out_weight = _cut(arcs.groupBy("src").agg(F.sum("w").alias("out_w")), spark)
+    # Arcs are hash-partitioned by source once; the checkpoint keeps that
+    # partitioning, so each round's join shuffles only the ranks.
     arcs = _cut(
-        arcs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")), spark
+        arcs.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+        .repartition("src"),
+        spark,
     )
     total_w = out_weight.agg(F.sum("out_w").alias("t"), F.count(F.lit(1)).alias("v")).first()
     if total_w is None or not total_w["v"]:
@@ -146,7 +151,7 @@ def topic_clusters(
     strength = edges.join(na, "a").join(nb, "b").select(
         "a", "b", (F.col("w") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("w")
     )
-    arcs = _cut(both_directions(strength), spark)
+    arcs = _cut(both_directions(strength).repartition("src"), spark)
     self_weight = arcs.groupBy(F.col("src").alias("hashtag")).agg(F.max("w").alias("self_w"))
     labels = _cut(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
     self_weight = _cut(self_weight, spark)
