@@ -149,22 +149,31 @@ def late_rows_report(
     late_path = os.path.join(root, "late")
     mark_path = os.path.join(root, "_watermark")
 
-    def current_mark(s: SparkSession) -> int | None:
+    def saved_high(s: SparkSession) -> int | None:
         try:
             row = s.read.parquet(mark_path).agg(F.max("max_event_ms").alias("m")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return None
-        return None if row["m"] is None else row["m"] - delay_ms
+        return row["m"]
+
+    state: dict[str, int | None] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        mark = current_mark(s)
-        if mark is not None:
-            late_rows(batch, duration_ms, mark).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(late_path)
-        seen = batch.where(is_timed("timestamp")).agg(F.max("timestamp").alias("max_event_ms"))
-        seen.where(F.col("max_event_ms").isNotNull()).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(mark_path)
+        if "high" not in state:  # once per run; later batches use the value kept here
+            state["high"] = saved_high(s)
+        high = state["high"]
+        if high is not None:
+            late = late_rows(batch, duration_ms, high - delay_ms)
+            late.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(late_path)
+        seen = batch.where(is_timed("timestamp")).agg(F.max("timestamp").alias("max_event_ms")).first()["max_event_ms"]
+        if seen is not None and (high is None or seen > high):
+            state["high"] = seen
+            s.createDataFrame([(seen, batch_id)], "max_event_ms bigint, batch_id bigint").write.mode("append").parquet(
+                mark_path
+            )
 
     watch = records.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoints", "late"))
     trends_q = start_trend_store_sink(
