@@ -94,3 +94,28 @@ def test_case_folding_matches_python(spark):
     want = [None if t is None else unicodedata.normalize("NFC", t).lower() for t in tags]
     assert got == want
     assert len(Counter(got[:3])) == 1
+
+
+def test_lag_percentiles_rank_error(spark, folder):
+    from tagtide.queries import ingest, reference_sql
+
+    con = duckdb_views(folder)
+    decoded = reference_sql("late_arrivals").split("), t AS (")[0] + ")"
+    sql = decoded + """
+      SELECT partition, epoch_ms(timestamp) - ts AS lateness FROM decoded WHERE ts BETWEEN 0 AND 253402300799999
+    """
+    per_part: dict = {}
+    for part, lateness in con.execute(sql).fetchall():
+        per_part.setdefault(part, []).append(lateness)
+    rows = ingest.ingest_lag_percentiles(spark, folder).collect()
+    assert {r["partition"] for r in rows} == set(per_part)
+    for r in rows:
+        values = sorted(per_part[r["partition"]])
+        n = len(values)
+        assert r["messages"] == n
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            v = r[col]
+            assert v in values
+            exact_rank = values.index(_exact_quantile(values, q))
+            lo, hi = values.index(v), n - 1 - values[::-1].index(v)
+            assert min(abs(p - exact_rank) for p in (lo, hi, min(max(exact_rank, lo), hi))) <= 0.01 * n + 1

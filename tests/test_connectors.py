@@ -37,3 +37,23 @@ def test_missing_kafka_package_fails_clearly(spark):
         pass
     with pytest.raises(Exception, match="(?i)kafka"):
         read_topic(spark, "localhost:9", "tweets", streaming=False).schema
+
+
+def test_topic_rows_keep_the_payload_time_and_documents_append(spark):
+    from tagtide.operators.messages import decode_records
+    from tagtide.session import scratch_path
+    from tagtide.sinks.documents import append_documents
+
+    # Made-up topic rows whose envelope time differs from the payload's event time.
+    msgs = spark.createDataFrame(
+        [(None, b'{"timestamp":"1704067200000","hashtags":["a"]}', "tweets", 0, 5, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestampType int",
+    ).selectExpr("*", "TIMESTAMP '2030-01-01 00:00:00' AS timestamp")
+    rec = decode_records(msgs).first()
+    assert rec["timestamp"] == 1704067200000 and rec["dt"].isoformat() == "2024-01-01"
+
+    path = scratch_path(spark, "documents-append")
+    records = decode_records(msgs).select("timestamp", "hashtags")
+    append_documents(records, path)
+    append_documents(records, path)
+    assert spark.read.json(path).count() == 2  # appends are at-least-once: a repeat adds rows
