@@ -23,8 +23,10 @@ from tagtide.sinks.trend_store import TREND_COLUMNS, TREND_DDL, replace_windows
 from tagtide.streaming.runner import await_all, table_stream, with_trigger
 
 
-def closed_window_counts(records: DataFrame, duration_ms: int, delay_ms: int) -> DataFrame:
-    """Mentions per tag and tumbling window, emitted once the watermark passes the window.
+def closed_window_counts(
+    records: DataFrame, duration_ms: int, delay_ms: int, slide_ms: int | None = None
+) -> DataFrame:
+    """Mentions per tag and tumbling (or sliding) window, emitted once the watermark passes the window.
 
     The watermark follows the largest event time of timed records, whether
     or not they carry tags.
@@ -33,7 +35,8 @@ def closed_window_counts(records: DataFrame, duration_ms: int, delay_ms: int) ->
     mentions = timed.withWatermark("event_time", f"{delay_ms} milliseconds").select(
         "event_time", F.explode(mentions_of("hashtags")).alias("hashtag")
     )
-    counts = mentions.groupBy(F.window("event_time", f"{duration_ms} milliseconds"), "hashtag").agg(
+    slide = f"{slide_ms or duration_ms} milliseconds"
+    counts = mentions.groupBy(F.window("event_time", f"{duration_ms} milliseconds", slide), "hashtag").agg(
         F.count(F.lit(1)).alias("mentions")
     )
     return counts.select(
@@ -83,11 +86,12 @@ def stream_trends(
     k: int,
     available_now: bool = True,
     by_window: bool = True,
+    slide_ms: int | None = None,
 ) -> str:
     """Run streaming trends over ``records`` into the store at ``root/store``; returns that path."""
     store = os.path.join(root, "store")
     q = start_trend_store_sink(
-        closed_window_counts(records, duration_ms, delay_ms),
+        closed_window_counts(records, duration_ms, delay_ms, slide_ms),
         store,
         os.path.join(root, "_checkpoints", "trends"),
         k,

@@ -182,3 +182,25 @@ def test_session_boundaries(spark):
         ("x", base + 3 * gap + 4, base + 4 * gap + 4, 1),
         ("y", base, base + gap, 1),
     ]
+
+
+def test_streaming_sliding_windows_match_batch(spark):
+    from tagtide.operators.mentions import trends as batch_trends
+    from tagtide.sources.tables import read_archive_records
+    from tagtide.streaming.runner import table_stream
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.001")
+    root = scratch_path(spark, "sliding-stream")
+    hour, quarter, delay = 3_600_000, 900_000, 300_000
+    stream = table_stream(spark, folder, "archive_records.parquet")
+    store = st.stream_trends(spark, stream, root, hour, delay, 10, by_window=False, slide_ms=quarter)
+    got = {(r["window_start_ms"], r["hashtag"], r["mentions"], r["rank"]) for r in spark.read.parquet(store).collect()}
+    archive = read_archive_records(spark, folder)
+    timed = archive.where(F.col("timestamp").between(0, 253402300799999))
+    mark = timed.agg(F.max("timestamp")).first()[0] - delay
+    want = {
+        (r["window_start_ms"], r["hashtag"], r["mentions"], r["rank"])
+        for r in batch_trends(archive, hour, 10, slide_ms=quarter).where(F.col("window_end_ms") <= mark).collect()
+    }
+    assert got == want and len(got) > 0
