@@ -3,9 +3,9 @@
 Vertices are tags; an undirected edge joins two tags found together in at
 least ``min_records`` records, weighted by that count.  Every algorithm is
 an iteration of DataFrame joins and aggregations (one shuffle per round),
-with lineage cut every few rounds by a reliable checkpoint written under the
-session's checkpoint directory, so a lost executor recomputes at most a few
-rounds.  The driver only reads one number per convergence check.
+with each round's state written as a table under the session's checkpoint
+directory every round or every few rounds, so a lost executor recomputes at
+most a few rounds.  The driver only reads one number per convergence check.
 """
 
 from __future__ import annotations
@@ -15,16 +15,30 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import explode_pairs
 from tagtide.operators.mentions import explode_hashtags
-from tagtide.session import checkpoint_root
+from tagtide.session import checkpoint_root, scratch_path
 
 CHECKPOINT_EVERY = 5
 
 
 def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Reliable checkpoint, for inputs written once; keeps their partitioning."""
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
 
 
+def _write_round(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Write one round's state as a table under the checkpoint root and read it back.
+
+    Iterated state goes through a written table rather than ``checkpoint()``:
+    a checkpointed relation carries facts about the plan it came from, and
+    over many rounds planning time grew steeply; a table read back starts
+    every round from a plain scan.
+    """
+    path = scratch_path(spark, "graph-round")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def cooccurrence_edges(records: DataFrame, min_records: int) -> DataFrame:
     """Undirected edges ``a < b`` with weight ``w`` = records holding both, kept when ``w >= min_records``."""
     counts = explode_pairs(records).groupBy(F.col("tag_a").alias("a"), F.col("tag_b").alias("b")).agg(
@@ -43,29 +57,45 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(spark: SparkSession, records: DataFrame, min_records: int, max_rounds: int = 100) -> DataFrame:
     """``hashtag, component``: the smallest tag (by code point) of each tag's component.
 
-    Min-label propagation: each round every tag takes the smallest label among
-    itself and its neighbours, until no label changes.  Rounds are bounded by
-    the graph's diameter.
+    Min-label propagation with pointer jumping.  Each round every tag first
+    takes the smallest label among itself and its neighbours (a join over the
+    arcs), then jumps to the label of that label (a join over the tags
+    only).  A label is always a tag of the same component and never larger
+    than the tag, so jumping is safe.  Rounds never exceed those of plain
+    propagation (about the diameter), and where labels already point along
+    a chain a small label crosses it in a logarithmic number of rounds
+    rather than one hop per round.  When a round changes nothing, neighbours share
+    a label and the component's smallest tag labels itself, so every tag
+    holds that smallest tag.  A graph that has not settled after
+    ``max_rounds`` raises rather than returning unfinished labels.
     """
     vertices = explode_hashtags(records, keep=()).select("hashtag").distinct()
     arcs = both_directions(cooccurrence_edges(records, min_records)).select("src", "dst")
     arcs = _cut(arcs.repartition("src"), spark)
-    labels = _cut(vertices.select("hashtag", F.col("hashtag").alias("component")), spark)
+    labels = _write_round(vertices.select("hashtag", F.col("hashtag").alias("component")), spark)
     for round_no in range(1, max_rounds + 1):
         offers = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").groupBy(
             F.col("dst").alias("hashtag")
         ).agg(F.min("component").alias("offer"))
-        updated = labels.join(offers, "hashtag", "left").select(
+        proposed = labels.join(offers, "hashtag", "left").select(
             "hashtag",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+            F.least("component", F.coalesce("offer", "component")).alias("label"),
+            F.col("component").alias("before"),
+        )
+        proposed = _write_round(proposed, spark)
+        # Many tags share a label once a component settles; adaptive
+        # execution splits that hot key of the lookup join.
+        parents = proposed.select(F.col("hashtag").alias("label"), F.col("label").alias("jump"))
+        jumped = F.least("label", F.coalesce("jump", "label"))
+        updated = proposed.join(parents, "label", "left").select(
+            "hashtag", jumped.alias("component"), (jumped < F.col("before")).alias("changed")
         )
-        updated = _cut(updated, spark)
+        updated = _write_round(updated, spark)
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("hashtag", "component")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def pagerank(
@@ -101,7 +131,7 @@ def pagerank(
         return spark.createDataFrame([], "hashtag string, pagerank double")
     n_vertices, weight_sum = int(total_w["v"]), float(total_w["t"])
     base = (1.0 - damping) / n_vertices
-    ranks = _cut(
+    ranks = _write_round(
         out_weight.select(
             F.col("src").alias("hashtag"),
             (F.lit(base) + F.lit(damping) * F.col("out_w") / F.lit(weight_sum)).alias("pagerank"),
@@ -118,10 +148,10 @@ def pagerank(
         if phase == CHECKPOINT_EVERY - 1:
             # Cut the round before a check too, so the check compares two
             # written rounds and recomputes no lineage.
-            ranks = previous = _cut(ranks, spark)
+            ranks = previous = _write_round(ranks, spark)
         if phase:
             continue
-        ranks = _cut(ranks, spark)
+        ranks = _write_round(ranks, spark)
         delta = ranks.join(previous.withColumnRenamed("pagerank", "old"), "hashtag").agg(
             F.max(F.abs(F.col("pagerank") - F.col("old")) / F.col("pagerank")).alias("d")
         ).first()["d"]
@@ -153,7 +183,7 @@ def topic_clusters(
     )
     arcs = _cut(both_directions(strength).repartition("src"), spark)
     self_weight = arcs.groupBy(F.col("src").alias("hashtag")).agg(F.max("w").alias("self_w"))
-    labels = _cut(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
+    labels = _write_round(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
     self_weight = _cut(self_weight, spark)
     for round_no in range(1, rounds + 1):
         votes = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").select(
@@ -170,7 +200,7 @@ def topic_clusters(
             (F.coalesce("new_cluster", "cluster") != F.col("cluster")).alias("changed"),
         )
         # Labels feed three joins per round, so lineage is cut every round.
-        updated = _cut(updated, spark)
+        updated = _write_round(updated, spark)
         labels = updated.select("hashtag", "cluster")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             break

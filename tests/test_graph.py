@@ -51,6 +51,51 @@ def test_components_match_union_find(spark, sf001):
     assert got == expected
 
 
+def _union_find_components(pairs, tags):
+    parent = {t: t for t in tags}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {t: find(t) for t in tags}
+
+
+@pytest.mark.parametrize("order,length,rounds", [("rising", 400, 30), ("falling", 400, 30), ("shuffled", 60, 60)])
+def test_components_settle_on_long_chains(spark, order, length, rounds):
+    # Made-up records: a long chain of tags (each neighbour pair in 5
+    # records), a second 60-tag chain, a pair seen too rarely to link, and
+    # odd rows.  Ordered chains must settle in far fewer rounds than hops.
+    names = [f"t{i:03d}" for i in range(length)]
+    if order == "falling":
+        names.reverse()
+    elif order == "shuffled":
+        names = [names[i] for i in np.random.default_rng(7).permutation(len(names))]
+    second = [f"u{i:02d}" for i in range(60)]
+    rows = [(i, [a, b]) for chain in (names, second) for a, b in zip(chain, chain[1:]) for i in range(5)]
+    rows += [(0, ["rare1", "rare2"])] * 4 + [(None, None), (1, [None, "u05", "u05"]), (2, [])]
+    records = spark.createDataFrame(rows, "timestamp long, hashtags array<string>")
+    chain_pairs = [p for chain in (names, second) for p in zip(chain, chain[1:])]
+    tags = set(names) | set(second) | {"rare1", "rare2"}
+    expected = _union_find_components(chain_pairs, tags)
+    got = {r["hashtag"]: r["component"] for r in graph.connected_components(spark, records, 5, max_rounds=rounds).collect()}
+    assert got == expected
+
+
+def test_components_raise_when_unsettled(spark):
+    # Made-up records: a chain longer than two rounds can settle.
+    rows = [(0, [f"c{i}", f"c{i + 1}"]) for i in range(40) for _ in range(5)]
+    records = spark.createDataFrame(rows, "timestamp long, hashtags array<string>")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graph.connected_components(spark, records, 5, max_rounds=2)
+
+
 def test_pagerank_matches_linear_solve(spark, sf001):
     folder, edges, _ = sf001
     names = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
