@@ -3,7 +3,7 @@
 Vertices are tags; an undirected edge joins two tags found together in at
 least ``min_records`` records, weighted by that count.  Every algorithm is
 an iteration of DataFrame joins and aggregations (one shuffle per round),
-with each round's state written as a table under the session's checkpoint
+with each round's state written under the session's checkpoint
 directory every round or every few rounds, so a lost executor recomputes at
 most a few rounds.  The driver only reads one number per convergence check.
 """
@@ -183,7 +183,7 @@ def topic_clusters(
     )
     arcs = _cut(both_directions(strength).repartition("src"), spark)
     self_weight = arcs.groupBy(F.col("src").alias("hashtag")).agg(F.max("w").alias("self_w"))
-    labels = _write_round(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
+    labels = _cut(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
     self_weight = _cut(self_weight, spark)
     for round_no in range(1, rounds + 1):
         votes = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").select(
@@ -199,8 +199,10 @@ def topic_clusters(
             F.coalesce("new_cluster", "cluster").alias("cluster"),
             (F.coalesce("new_cluster", "cluster") != F.col("cluster")).alias("changed"),
         )
-        # Labels feed three joins per round, so lineage is cut every round.
-        updated = _write_round(updated, spark)
+        # Labels feed three joins on the tag per round; a checkpoint keeps
+        # their partitioning by tag, and the round cap keeps planning time
+        # short, so lineage is cut by checkpoint here.
+        updated = _cut(updated, spark)
         labels = updated.select("hashtag", "cluster")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             break
