@@ -10,9 +10,10 @@ sketches.  The lists are therefore kept for groups of up to three retained
 values: texts with a Jaccard similarity of 0.75 share such a group with a
 probability of over 0.999999, and texts with one passage in common seldom do.
 Texts with equal sets count as one.  Within a list, each text is first held
-against the list's ends only; after that, only texts that are still in
+against the most central one only; after that, only texts that are still in
 different components are compared, so that thousands of near copies cost a
-few comparisons each and no link between components is lost.
+few comparisons each and no link between components is lost.  Texts of long
+lists that have too many shingles of their own for any link drop out before.
 
 A text of one to four words has its word sequence as its only shingle.  Null
 texts and texts without words have none and stay alone.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,10 @@ RETAINED, SKETCH = 192, 64
 GROUPS, GROUP_SIZE = 30, 3
 #: Pairs estimated below this share are dropped: for a similarity of 0.75 that is over four standard errors away.
 LEAST_ESTIMATE = 0.5
+#: In lists longer than this, texts are first checked for too many shingles of their own to be linked at all.
+CROWDED = 32
+#: So many texts of a list are its most central ones.
+CENTRAL = 16
 
 
 def list_keys(shingles: np.ndarray) -> list[int]:
@@ -81,26 +86,62 @@ def estimated_similarity(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(least, F.array_intersect(one, other))) / F.size(least)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough; ``texts`` has ``doc_id, text``."""
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id, shingles``: the full set of each document."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known: dict[int, np.ndarray] = {}  # the first texts repeat: many copies are held against one
-            linked = []
-            for a, one, other in zip(*(batch.column(name).to_pylist() for name in ("a", "one", "other"))):
-                if a not in known:
-                    if len(known) > 64:
-                        known.clear()
-                    known[a] = shingle_set(one)
-                x, y = known[a], shingle_set(other)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [shingle_set(text).view(np.int64) for text in batch.column("text").to_pylist()]
+            columns = [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles"])
+
+    schema = T.StructType([docs.schema["doc_id"]]).add("shingles", T.ArrayType(T.LongType()))
+    return docs.select("doc_id", "text").mapInArrow(collect, schema)
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    shared = F.size(F.array_intersect("x", "y"))
+    linked = 100 * shared >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - shared)
+    return pairs.select("a", "b").join(one, "a").join(other, "b").where(linked).select("a", "b")
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id, own``: how many shingles each text shares with no other of ``sets``."""
+    shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    once = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def partner_sizes(sizes: DataFrame, own: DataFrame) -> DataFrame:
+    """``id, size, least, most``: how many shingles a text linked with this one can have.
+
+    A text of n shingles, of which no other has ``own``, shares s = n - own at
+    most.  With a partner of m shingles, s / (n + m - s) must reach the
+    threshold t, so m is at most s * (1 + 1 / t) - n.
+    """
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    most = F.floor(shared * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT + F.lit(1e-6)) - size
+    return sizes.join(own, "doc_id", "left").select(
+        F.col("doc_id").alias("id"), size.alias("size"), F.ceil(size * SIMILAR_PERCENT / 100).alias("least"), most.alias("most")
+    )
+
+
+def apart_pairs(lists: DataFrame, towards: DataFrame | None = None) -> DataFrame:
+    """``a, b``: texts of one list that are in different components and whose sizes allow a link.
 
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
-    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
-    return pairs.select("a", "b").join(other, "b").join(one, "a").mapInArrow(confirm, pairs.select("a", "b").schema)
+    With ``towards`` (``key, id``), only pairs with one of its texts.
+    """
+    bounds = lists.groupBy("key").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    able = lists.join(bounds, "key").where("most >= smallest and least <= largest")
+    first = able.join(towards, ["key", "id"], "left_semi") if towards else able
+    one = first.select("key", F.struct("id", "part", "size", "least", "most").alias("x"))
+    other = able.select("key", F.struct("id", "part", "size", "least", "most").alias("y"))
+    fits = "x.part != y.part and y.size between x.least and x.most and x.size between y.least and y.most"
+    pairs = one.join(other, "key").where(fits if towards else f"x.id < y.id and {fits}")
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -118,12 +159,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     own = every.join(members.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
 
     listed = own.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    ends = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    lists = written(listed.join(ends, "key"), "lists")
+    lengths = listed.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    lists = written(listed.join(lengths, "key"), "lists")
     sizes = own.select(F.col("doc_id"), "n_shingles", "sketch")
     sizes = written(sizes.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "listed")
     texts = docs.select("doc_id", "text").join(sizes.select("doc_id"), "doc_id", "left_semi")
-    texts = written(texts, "texts")
+    sets = written(shingle_sets(texts), "sets")
 
     def promising(pairs: DataFrame) -> DataFrame:
         """``a, b, estimate`` of the pairs that may be similar enough by their sizes and sketches."""
@@ -134,24 +175,35 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
         return both.select("a", "b", estimate.alias("estimate")).where(F.col("estimate") >= LEAST_ESTIMATE)
 
-    # Each text against the ends of its lists, and of those the likeliest one only.
-    to_low = lists.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b"))
-    to_high = lists.where("id < high").select(F.col("high").alias("a"), F.col("id").alias("b"))
-    best = promising(to_low.unionByName(to_high)).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best"))
-    links = written(confirmed(best.select("best.a", "b"), texts), "first-links")
+    # Each text against the centres of its lists, and of those the likeliest one only.  A text with few changes
+    # of its own has the longest lists, and so many near copies have one text in common that is close to all.
+    reach = lists.groupBy("id").agg(F.sum("length").alias("reach"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "id"))
+    central = lists.join(reach, "id").select("key", "id", place.alias("place")).where(F.col("place") <= CENTRAL)
+    central = written(central, "central")
+    centres = central.where("place = 1").select("key", F.col("id").alias("a"))
+    to_centre = lists.select("key", F.col("id").alias("b")).join(centres, "key").where("a != b").select("a", "b")
+    best = promising(to_centre).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best"))
+    links = written(confirmed(best.select("best.a", "b"), sets), "first-links")
     parts = components_of(spark, links)
 
-    # What is left: pairs of one list in different components.
-    placed = lists.select("key", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
-    placed = written(placed.select("key", "id", F.coalesce("component", "id").alias("part")), "placed")
-    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_lists = written(placed.join(mixed.select("key"), "key"), "open-lists")
-    one = open_lists.select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
-    other = open_lists.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    apart = one.join(other, "key").where("a < b and part_a != part_b").select("a", "b")
-    more = written(confirmed(promising(apart), texts), "more-links")
-    if not more.isEmpty():
-        parts = components_of(spark, links.unionByName(more))
+    # What is left: pairs of one list in different components.  Short lists go first: texts that share a rare
+    # passage are the likeliest to be linked.  In long lists, all are held against the most central texts before
+    # those that are still apart are held against each other.
+    crowded = F.col("length") > CROWDED
+    for name, chosen, towards in (("short", ~crowded, None), ("central", crowded, central), ("long", crowded, None)):
+        placed = lists.where(chosen).join(parts.withColumnRenamed("node", "id"), "id", "left")
+        placed = written(placed.select("key", "id", F.coalesce("component", "id").alias("part")), f"{name}-placed")
+        mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+        unsettled = written(placed.join(mixed.select("key"), "key"), f"{name}-open")
+        crowd = unsettled.select(F.col("id").alias("doc_id")).distinct().where(F.lit(name != "short"))
+        own = own_shingles(sets.join(crowd, "doc_id", "left_semi"))
+        ranges = written(partner_sizes(sizes.select("doc_id", "n_shingles"), own), f"{name}-ranges")
+        apart = written(apart_pairs(unsettled.join(ranges, "id"), towards), f"{name}-apart")
+        more = written(confirmed(promising(apart), sets), f"{name}-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            parts = components_of(spark, links)
 
     found = members.join(parts.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")

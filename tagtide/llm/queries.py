@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import bpe, exact_dedup, mixing, near_dedup, quality, secret_scan, sharding
+from tagtide.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, secret_scan, sharding
 
 SHARDS = 24
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -78,3 +78,11 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest doc_id of its group of near duplicates."""
     return near_dedup.near_duplicates(spark, _table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language; a fifth of the documents, by a hash of doc_id, is never learned from."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
