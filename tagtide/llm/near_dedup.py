@@ -12,8 +12,7 @@ probability of over 0.999999, and texts with one passage in common seldom do.
 Texts with equal sets count as one.  Within a list, each text is first held
 against the most central one only; after that, only texts that are still in
 different components are compared, so that thousands of near copies cost a
-few comparisons each and no link between components is lost.  Texts of long
-lists that have too many shingles of their own for any link drop out before.
+few comparisons each and no link between components is lost.
 
 A text of one to four words has its word sequence as its only shingle.  Null
 texts and texts without words have none and stay alone.
@@ -40,7 +39,7 @@ RETAINED, SKETCH = 192, 64
 GROUPS, GROUP_SIZE = 30, 3
 #: Pairs estimated below this share are dropped: for a similarity of 0.75 that is over four standard errors away.
 LEAST_ESTIMATE = 0.5
-#: In lists longer than this, texts are first checked for too many shingles of their own to be linked at all.
+#: Lists longer than this are long, and shingles that more texts hold are common.
 CROWDED = 32
 #: So many texts of a list are its most central ones.
 CENTRAL = 16
@@ -108,25 +107,28 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(one, "a").join(other, "b").where(linked).select("a", "b")
 
 
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """``doc_id, own``: how many shingles each text shares with no other of ``sets``."""
-    shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    once = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+def rare_lists(sets: DataFrame) -> DataFrame:
+    """``key, length, id``: the texts that hold each shingle, for shingles that at most ``CROWDED`` of ``sets`` hold."""
+    shingles = sets.select(F.explode("shingles").alias("key"), F.col("doc_id").alias("id"))
+    lengths = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") <= CROWDED)
+    return shingles.join(lengths, "key")
 
 
-def partner_sizes(sizes: DataFrame, own: DataFrame) -> DataFrame:
+def partner_sizes(sizes: DataFrame, unshared: DataFrame | None = None) -> DataFrame:
     """``id, size, least, most``: how many shingles a text linked with this one can have.
 
-    A text of n shingles, of which no other has ``own``, shares s = n - own at
-    most.  With a partner of m shingles, s / (n + m - s) must reach the
+    Of a text's n shingles, s = n - ``unshared`` at most are in the partner
+    too.  With a partner of m shingles, s / (n + m - s) must reach the
     threshold t, so m is at most s * (1 + 1 / t) - n.
     """
-    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    if unshared is None:
+        counted, shared = sizes, F.col("n_shingles")
+    else:
+        counted, shared = sizes.join(unshared, "doc_id", "left"), F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
+    size = F.col("n_shingles")
     most = F.floor(shared * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT + F.lit(1e-6)) - size
-    return sizes.join(own, "doc_id", "left").select(
-        F.col("doc_id").alias("id"), size.alias("size"), F.ceil(size * SIMILAR_PERCENT / 100).alias("least"), most.alias("most")
-    )
+    least = F.ceil(size * SIMILAR_PERCENT / 100)
+    return counted.select(F.col("doc_id").alias("id"), size.alias("size"), least.alias("least"), most.alias("most"))
 
 
 def apart_pairs(lists: DataFrame, towards: DataFrame | None = None) -> DataFrame:
@@ -187,18 +189,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = written(confirmed(best.select("best.a", "b"), sets), "first-links")
     parts = components_of(spark, links)
 
-    # What is left: pairs of one list in different components.  Short lists go first: texts that share a rare
-    # passage are the likeliest to be linked.  In long lists, all are held against the most central texts before
-    # those that are still apart are held against each other.
-    crowded = F.col("length") > CROWDED
-    for name, chosen, towards in (("short", ~crowded, None), ("central", crowded, central), ("long", crowded, None)):
-        placed = lists.where(chosen).join(parts.withColumnRenamed("node", "id"), "id", "left")
-        placed = written(placed.select("key", "id", F.coalesce("component", "id").alias("part")), f"{name}-placed")
+    # What is left: pairs of one list in different components.  Short lists come first, since texts that share a
+    # rare passage are the likeliest to be linked.  In long lists, all are held against the most central texts.
+    # Texts still apart then are paired by each rare shingle they share; those without one must be alike in their
+    # common shingles alone, which few can be.
+    long_lists = lists.where(F.col("length") > CROWDED)
+    crowd = long_lists.select(F.col("id").alias("doc_id")).distinct()
+    rare = written(rare_lists(sets.join(crowd, "doc_id", "left_semi")), "rare")
+    unshared = rare.groupBy(F.col("id").alias("doc_id")).agg(F.count(F.lit(1)).alias("unshared"))
+    any_size = partner_sizes(sizes)
+    common_only = written(partner_sizes(sizes, unshared), "ranges")
+    for name, chosen, towards, ranges in (
+        ("short", lists.where(F.col("length") <= CROWDED), None, any_size),
+        ("central", long_lists, central, common_only),
+        ("rare", rare.where("length > 1"), None, any_size),
+        ("long", long_lists, None, common_only),
+    ):
+        placed = chosen.join(parts.withColumnRenamed("node", "id"), "id", "left")
+        placed = written(placed.select("key", "id", F.coalesce("component", "id").alias("part")), f"{name}-lists")
         mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        unsettled = written(placed.join(mixed.select("key"), "key"), f"{name}-open")
-        crowd = unsettled.select(F.col("id").alias("doc_id")).distinct().where(F.lit(name != "short"))
-        own = own_shingles(sets.join(crowd, "doc_id", "left_semi"))
-        ranges = written(partner_sizes(sizes.select("doc_id", "n_shingles"), own), f"{name}-ranges")
+        unsettled = placed.join(mixed.select("key"), "key")
         apart = written(apart_pairs(unsettled.join(ranges, "id"), towards), f"{name}-apart")
         more = written(confirmed(promising(apart), sets), f"{name}-links")
         if not more.isEmpty():
