@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 from tagtide.session import scratch_path
 from tagtide.streaming.runner import await_all, with_trigger
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk.  Space isn't set aside ahead of use, as there may be many partitions with little state.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -54,16 +59,18 @@ def retained_state(arrivals: DataFrame, root: str) -> DataFrame:
         # A batch that runs again after a failure replaces what it wrote.
         batch.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
 
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         writer = groups.writeStream.outputMode("update").foreachBatch(store)
         query = with_trigger(writer.option("checkpointLocation", f"{root}/checkpoint")).start()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     await_all([query])
     states = spark.read.schema(groups.schema).parquet(f"{root}/state")
     # A digest is written again whenever it grows: the last state has the smallest id and the largest count.
