@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import explode_pairs
+from tagtide.operators.components import components_of
 from tagtide.operators.mentions import explode_hashtags
 from tagtide.session import checkpoint_root, scratch_path
 
@@ -54,48 +55,17 @@ def both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, records: DataFrame, min_records: int, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, records: DataFrame, min_records: int) -> DataFrame:
     """``hashtag, component``: the smallest tag (by code point) of each tag's component.
 
-    Min-label propagation with pointer jumping.  Each round every tag first
-    takes the smallest label among itself and its neighbours (a join over the
-    arcs), then jumps to the label of that label (a join over the tags
-    only).  A label is always a tag of the same component and never larger
-    than the tag, so jumping is safe.  Rounds never exceed those of plain
-    propagation (about the diameter), and where labels already point along
-    a chain a small label crosses it in a logarithmic number of rounds
-    rather than one hop per round.  When a round changes nothing, neighbours share
-    a label and the component's smallest tag labels itself, so every tag
-    holds that smallest tag.  A graph that has not settled after
-    ``max_rounds`` raises rather than returning unfinished labels.
+    Runs until every component is settled, in few rounds for chains of any
+    order; tags without edges take no part in the rounds.
     """
     vertices = explode_hashtags(records, keep=()).select("hashtag").distinct()
-    arcs = both_directions(cooccurrence_edges(records, min_records)).select("src", "dst")
-    arcs = _cut(arcs.repartition("src"), spark)
-    labels = _write_round(vertices.select("hashtag", F.col("hashtag").alias("component")), spark)
-    for round_no in range(1, max_rounds + 1):
-        offers = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").groupBy(
-            F.col("dst").alias("hashtag")
-        ).agg(F.min("component").alias("offer"))
-        proposed = labels.join(offers, "hashtag", "left").select(
-            "hashtag",
-            F.least("component", F.coalesce("offer", "component")).alias("label"),
-            F.col("component").alias("before"),
-        )
-        proposed = _write_round(proposed, spark)
-        # Many tags share a label once a component settles; adaptive
-        # execution splits that hot key of the lookup join.
-        parents = proposed.select(F.col("hashtag").alias("label"), F.col("label").alias("jump"))
-        jumped = F.least("label", F.coalesce("jump", "label"))
-        updated = proposed.join(parents, "label", "left").select(
-            "hashtag", jumped.alias("component"), (jumped < F.col("before")).alias("changed")
-        )
-        updated = _write_round(updated, spark)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("hashtag", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    found = components_of(spark, cooccurrence_edges(records, min_records).select("a", "b"))
+    return vertices.join(found.withColumnRenamed("node", "hashtag"), "hashtag", "left").select(
+        "hashtag", F.coalesce("component", "hashtag").alias("component")
+    )
 
 
 def pagerank(
@@ -191,9 +161,8 @@ def topic_clusters(
         )
         own = labels.join(self_weight, "hashtag").select("hashtag", "cluster", F.col("self_w").alias("w"))
         tally = votes.unionByName(own).groupBy("hashtag", "cluster").agg(F.sum("w").alias("score"))
-        best = tally.groupBy("hashtag").agg(F.max("score").alias("top"))
-        winners = tally.join(best, "hashtag").where(F.col("score") == F.col("top"))
-        chosen = winners.groupBy("hashtag").agg(F.min("cluster").alias("new_cluster"))
+        best = F.min(F.struct((-F.col("score")).alias("score"), "cluster"))
+        chosen = tally.groupBy("hashtag").agg(best["cluster"].alias("new_cluster"))
         updated = labels.join(chosen, "hashtag", "left").select(
             "hashtag",
             F.coalesce("new_cluster", "cluster").alias("cluster"),

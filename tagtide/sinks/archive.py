@@ -68,7 +68,8 @@ def compact_archive(
     tasks = max(1, math.ceil(total / rows_per_file))
     (
         records.select("timestamp", "hashtags", "dt")
-        .repartitionByRange(tasks, F.col("dt").asc_nulls_first(), F.col("timestamp").asc_nulls_first())
+        # The hash deals out the many rows without a timestamp, which are all equal before it.
+        .repartitionByRange(tasks, F.col("dt").asc_nulls_first(), F.col("timestamp").asc_nulls_first(), F.xxhash64("hashtags"))
         .sortWithinPartitions("dt", "timestamp")
         .write.mode("errorifexists")
         .format(fmt)

@@ -131,7 +131,7 @@ def reporting_writer(write, metrics_path: str):
             write(observed, batch_id)
             status, rows, error = "succeeded", int(obs.get.get("n_rows", 0)), None
         except Exception as exc:
-            status, rows, error = "failed", 0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+            status, rows, error = "failed", 0, f"{type(exc).__name__}: {exc}"
             _append_report(spark, metrics_path, batch_id, status, rows, error)
             raise
         _append_report(spark, metrics_path, batch_id, status, rows, error)

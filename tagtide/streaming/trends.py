@@ -66,7 +66,6 @@ def start_trend_store_sink(
         else:
             (
                 ranked.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .coalesce(1)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")

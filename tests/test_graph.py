@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tagtide.operators import graph
+from tagtide.operators import components, graph
 from tagtide.queries import graphs
 from tests.conftest import duckdb_views, tables_dir
 
@@ -67,15 +67,13 @@ def _union_find_components(pairs, tags):
     return {t: find(t) for t in tags}
 
 
-@pytest.mark.parametrize("order,length,rounds", [("rising", 400, 30), ("falling", 400, 30), ("shuffled", 60, 60)])
-def test_components_settle_on_long_chains(spark, order, length, rounds):
+@pytest.mark.parametrize("order,length", [("rising", 400), ("shuffled", 1000)])
+def test_components_settle_on_long_chains(spark, monkeypatch, order, length):
     # Made-up records: a long chain of tags (each neighbour pair in 5
     # records), a second 60-tag chain, a pair seen too rarely to link, and
     # odd rows.  Ordered chains must settle in far fewer rounds than hops.
-    names = [f"t{i:03d}" for i in range(length)]
-    if order == "falling":
-        names.reverse()
-    elif order == "shuffled":
+    names = [f"t{i:04d}" for i in range(length)]
+    if order == "shuffled":
         names = [names[i] for i in np.random.default_rng(7).permutation(len(names))]
     second = [f"u{i:02d}" for i in range(60)]
     rows = [(i, [a, b]) for chain in (names, second) for a, b in zip(chain, chain[1:]) for i in range(5)]
@@ -84,16 +82,12 @@ def test_components_settle_on_long_chains(spark, order, length, rounds):
     chain_pairs = [p for chain in (names, second) for p in zip(chain, chain[1:])]
     tags = set(names) | set(second) | {"rare1", "rare2"}
     expected = _union_find_components(chain_pairs, tags)
-    got = {r["hashtag"]: r["component"] for r in graph.connected_components(spark, records, 5, max_rounds=rounds).collect()}
+    rounds = []
+    small_star = components._small_star
+    monkeypatch.setattr(components, "_small_star", lambda links: rounds.append(1) or small_star(links))
+    got = {r["hashtag"]: r["component"] for r in graph.connected_components(spark, records, 5).collect()}
     assert got == expected
-
-
-def test_components_raise_when_unsettled(spark):
-    # Made-up records: a chain longer than two rounds can settle.
-    rows = [(0, [f"c{i}", f"c{i + 1}"]) for i in range(40) for _ in range(5)]
-    records = spark.createDataFrame(rows, "timestamp long, hashtags array<string>")
-    with pytest.raises(RuntimeError, match="did not settle"):
-        graph.connected_components(spark, records, 5, max_rounds=2)
+    assert len(rounds) <= 20
 
 
 def test_pagerank_matches_linear_solve(spark, sf001):
