@@ -1,8 +1,8 @@
 """JSON decoding of feed lines and topic payloads with Spark's built-ins.
 
-Two parses per line at most: ``json_object_keys`` answers "is this a JSON
-object, and which top-level keys does it have" (so ``{"delete": null}`` is
-told apart from a missing key), and ``from_json`` with a narrow schema
+A strict parse tells whether the text is one whole JSON object;
+``json_object_keys`` lists its top-level keys (so ``{"delete": null}`` is
+told apart from a missing key); and ``from_json`` with a narrow schema
 extracts the few fields the jobs use.  ``from_json`` is permissive per field:
 a field of the wrong JSON type becomes null without nulling its neighbours,
 and a string field given a number keeps the number's JSON text.
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagtide.functions.time import archive_dt
-
 # Fields of a raw post that the producer reads.  Hashtag entries are kept as
 # raw JSON text so that a list of non-objects is still recognised as a list.
 POST_FIELDS_DDL = (
@@ -39,15 +37,24 @@ def integer_text_to_long(text: str | Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("long"))
 
 
-def top_level_keys(value: str | Column) -> Column:
-    """Array of top-level keys, or null when the text is not a JSON object.
+def is_one_value(value: str | Column) -> Column:
+    """Whether the text is exactly one valid JSON value.
 
-    Spark's JSON readers stop after the first complete value, so text after
-    the object is not seen by them; a JSON object's text must also end with
-    its closing brace, which rules such lines out.
+    Spark's JSON readers stop after the first complete value and so miss what
+    follows it.  Here the text is read as the first of two list elements: any
+    other text after the value breaks the list or changes its length.
     """
-    value = _col(value)
-    return F.when(value.rlike(r"\}\s*$"), F.json_object_keys(value))
+    listed = F.from_json(
+        F.concat(F.lit("["), _col(value), F.lit(",0]")),
+        "array<string>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.coalesce((F.size(listed) == 2) & (listed[1] == "0"), F.lit(False))
+
+
+def top_level_keys(value: str | Column) -> Column:
+    """Array of top-level keys, or null when the text is not one JSON object."""
+    return F.when(is_one_value(value), F.json_object_keys(_col(value)))
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -92,23 +99,14 @@ def decode_message(value: str | Column) -> Column:
     or number; its text must be a 64-bit integer.  Hashtag elements that are
     numbers keep their JSON text; null elements are kept.
     """
-    # from_json yields nulls for anything that is not a JSON object; text that
-    # continues after the object is ruled out by the closing-brace check.
     text = message_payload_text(value)
-    parsed = F.when(text.rlike(r"\}\s*$"), F.from_json(text, MESSAGE_DDL))
+    parsed = F.when(top_level_keys(text).isNotNull(), F.from_json(text, MESSAGE_DDL))
     return F.struct(
         integer_text_to_long(parsed.getField("timestamp")).alias("timestamp"),
         parsed.getField("hashtags").alias("hashtags"),
     )
 
 
-def decode_record_columns(value: str | Column) -> list[Column]:
-    """Archive columns ``timestamp, hashtags, dt`` decoded from a payload."""
-    rec = decode_message(value)
-    ts = rec.getField("timestamp")
-    return [ts.alias("timestamp"), rec.getField("hashtags").alias("hashtags"), archive_dt(ts).alias("dt")]
-
-
 def encode_message(timestamp: str | Column, hashtags: str | Column) -> Column:
     """UTF-8 JSON ``{"timestamp", "hashtags"}`` with nulls written out, as binary."""
     body = F.to_json(

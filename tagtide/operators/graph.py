@@ -10,6 +10,8 @@ most a few rounds.  The driver only reads one number per convergence check.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tagtide.operators.mentions import explode_hashtags
 from tagtide.session import checkpoint_root, scratch_path
 
 CHECKPOINT_EVERY = 5
+#: Rounds of label propagation before a tag's own label gains weight.
+PATIENCE = 25
 
 
 def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
@@ -126,13 +130,11 @@ def pagerank(
             F.max(F.abs(F.col("pagerank") - F.col("old")) / F.col("pagerank")).alias("d")
         ).first()["d"]
         if delta is not None and delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still changed by more than {tolerance} after {max_rounds} rounds")
 
 
-def topic_clusters(
-    spark: SparkSession, records: DataFrame, min_records: int = 5, rounds: int = 15
-) -> DataFrame:
+def topic_clusters(spark: SparkSession, records: DataFrame, min_records: int = 5) -> DataFrame:
     """``hashtag, cluster, cluster_size``: topics by weighted label propagation.
 
     Edge strength is the cosine of the two tags' record sets,
@@ -142,6 +144,10 @@ def topic_clusters(
     itself (its own label counting as its strongest edge), ties going to
     the smallest label; a cluster is named by that label.  Tags without
     edges are their own cluster.
+
+    Rounds go on until no label changes.  Tags that would swap labels for
+    ever are settled by the weight of a tag's own label, which doubles every
+    ``PATIENCE`` rounds until it outweighs all neighbours.
     """
     baskets = records.select(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull())).alias("b"))
     counts = baskets.select(F.explode("b").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
@@ -155,11 +161,12 @@ def topic_clusters(
     self_weight = arcs.groupBy(F.col("src").alias("hashtag")).agg(F.max("w").alias("self_w"))
     labels = _cut(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
     self_weight = _cut(self_weight, spark)
-    for round_no in range(1, rounds + 1):
+    for round_no in itertools.count():
+        own_weight = F.col("self_w") * F.lit(2.0 ** (round_no // PATIENCE))
         votes = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").select(
             F.col("dst").alias("hashtag"), "cluster", "w"
         )
-        own = labels.join(self_weight, "hashtag").select("hashtag", "cluster", F.col("self_w").alias("w"))
+        own = labels.join(self_weight, "hashtag").select("hashtag", "cluster", own_weight.alias("w"))
         tally = votes.unionByName(own).groupBy("hashtag", "cluster").agg(F.sum("w").alias("score"))
         best = F.min(F.struct((-F.col("score")).alias("score"), "cluster"))
         chosen = tally.groupBy("hashtag").agg(best["cluster"].alias("new_cluster"))
@@ -168,10 +175,7 @@ def topic_clusters(
             F.coalesce("new_cluster", "cluster").alias("cluster"),
             (F.coalesce("new_cluster", "cluster") != F.col("cluster")).alias("changed"),
         )
-        # Labels feed three joins on the tag per round; a checkpoint keeps
-        # their partitioning by tag, and the round cap keeps planning time
-        # short, so lineage is cut by checkpoint here.
-        updated = _cut(updated, spark)
+        updated = _write_round(updated, spark)
         labels = updated.select("hashtag", "cluster")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             break

@@ -34,13 +34,8 @@ def decode_payload(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def parse_messages(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``record`` struct parsed permissively from the JSON text (nulls for anything unreadable).
-
-    Text that goes on after a complete object is not an object, so it must
-    end with the closing brace.
-    """
-    value = F.col("value")
-    record = F.when(value.rlike(r"\}\s*$"), F.from_json(value, MESSAGE_DDL))
+    """``record`` struct parsed permissively from the JSON text (nulls for anything but one JSON object)."""
+    record = F.when(top_level_keys("value").isNotNull(), F.from_json("value", MESSAGE_DDL))
     return df.select(*keep, record.alias("record"))
 
 
@@ -122,29 +117,6 @@ def resume_from_commits(
     )
 
 
-def resumed_records(messages: DataFrame, offsets: DataFrame, sink: str, topic: str = "tweets") -> DataFrame:
-    """``partition, offset, timestamp, hashtags`` of every message the sink has yet to process."""
-    pending = resume_from_commits(messages, offsets, sink, topic)
-    return decode_records(pending, keep=("partition", "offset")).drop("dt")
-
-
-def fan_out_pending(messages: DataFrame, offsets: DataFrame, sinks: list[str], topic: str = "tweets") -> DataFrame:
-    """Per sink, the decoded messages at or after that sink's own resume point.
-
-    Each sink's rows depend only on its own commits.  The topic is decoded
-    once and joined with the sinks' resume points by partition.
-    """
-    sink_list = F.array(*[F.lit(s) for s in sinks])
-    points = latest_commits(offsets.where(F.col("topic") == topic).where(F.col("sink").isin(sinks))).select(
-        "sink", "partition", "committed_offset"
-    )
-    msgs = of_topic(messages, topic).select("partition", "offset", "value")
-    per_sink = msgs.select("partition", "offset", "value", F.explode(sink_list).alias("sink"))
-    joined = join_small(per_sink, points, ["sink", "partition"], "left")
-    kept = joined.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    return decode_records(kept, keep=("sink", "partition", "offset")).drop("dt")
-
-
 # ------------------------------------------------------------- topic health
 
 

@@ -38,8 +38,8 @@ def run_producer(
 ) -> list[StreamingQuery]:
     """Stream landed feed files to hashtag messages.
 
-    Messages go to Kafka when ``brokers`` is given, else to ``root/topic``
-    as files.  With ``logs``, the text of every kept-language post is
+    Messages go to Kafka when ``brokers`` is given, with a report of every
+    micro-batch in ``root/delivery``, else to ``root/topic`` as files.  With ``logs``, the text of every kept-language post is
     appended to ``root/post_log``.  Each output has its own checkpoint under
     ``root/_checkpoints``.
     """
@@ -47,7 +47,9 @@ def run_producer(
     messages = encode_records(producer_selection(classified, language))
     checkpoints = os.path.join(root, "_checkpoints")
     if brokers is not None:
-        queries = [start_kafka_sink(messages, brokers, os.path.join(checkpoints, "topic"), topic, retries, available_now)]
+        queries = [start_kafka_sink(
+            messages, brokers, os.path.join(checkpoints, "topic"), topic, retries, available_now, os.path.join(root, "delivery")
+        )]
     else:
         queries = [
             start_topic_files_sink(messages, os.path.join(root, "topic"), os.path.join(checkpoints, "topic"), available_now)
@@ -71,19 +73,30 @@ def run_consumer(
     topic: str = "tweets",
     logs: bool = False,
     available_now: bool = False,
+    max_offsets: int | None = None,
+    interval: str | None = None,
+    archive_format: str = "parquet",
+    documents_format: str = "json",
+    documents_options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Decode the topic into records and fan them out to ``root/archive`` and ``root/documents``.
 
     The source is Kafka (from the earliest retained offset) when ``brokers``
     is given, else ``messages``, a streaming DataFrame with the topic's
     envelope columns.  With ``logs``, decoded records are also printed.
+
+    ``max_offsets`` bounds the messages of one micro-batch from Kafka, and
+    ``interval`` (such as ``"1 minute"``) spaces the batches.  The archive may
+    be Avro (``tagtide.sinks.archive.AVRO_FORMAT``), and the document store
+    MongoDB (``documents_format="mongodb"`` with its connection as options).
     """
     if brokers is not None:
-        messages = read_topic(spark, brokers, topic, streaming=True)
+        limits = {} if max_offsets is None else {"maxOffsetsPerTrigger": str(max_offsets)}
+        messages = read_topic(spark, brokers, topic, streaming=True, **limits)
     if messages is None:
         raise ValueError("give brokers or a stream of topic messages")
     records = decoded_topic_stream(messages, topic)
-    queries = fan_out(records, root, available_now)
+    queries = fan_out(records, root, available_now, interval, archive_format, documents_format, documents_options)
     if logs:
         queries.append(with_trigger(records.writeStream.format("console").option("truncate", "false"), available_now).start())
     return queries

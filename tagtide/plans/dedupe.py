@@ -1,4 +1,4 @@
-"""Exactly-once post ingestion: one row per post id, skipping ids seen by earlier runs."""
+"""Exactly-once post ingestion: one row per post id, skipping ids stored by earlier runs."""
 
 from __future__ import annotations
 
@@ -7,31 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.posts import dedupe_posts
-
-SEEN_DDL = "id bigint"
-
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], ddl)
+from tagtide.sources.tables import read_or_empty
 
 
 def ingest_new_posts(spark: SparkSession, lines: DataFrame, root: str, run_id: str = "run-0") -> DataFrame:
-    """Deduplicate ``lines`` by post id, drop ids already in ``root/seen``, record the new ones.
+    """Deduplicate ``lines`` by post id and store those whose id ``root/posts`` lacks; returns the run's posts.
 
-    New posts are written to ``root/posts/<run_id>`` before their ids are
-    appended to the seen-id table, so a failed run leaves no id recorded
-    without its post.  The anti-join against the seen ids is a shuffle join
-    on id, which spreads evenly because ids are unique.
+    The stored posts are the only record of the ids seen, so there is one
+    write and nothing to fall out of step: a run that failed is repeated under
+    the same ``run_id`` and adds what is missing.  The anti-join on the id is a
+    shuffle join, which balances because ids are unique.
     """
-    seen = _read_or_empty(spark, os.path.join(root, "seen"), SEEN_DDL)
-    fresh = dedupe_posts(lines).join(seen, "id", "left_anti")
-    out = os.path.join(root, "posts", run_id)
-    fresh.write.mode("errorifexists").parquet(out)
-    written = spark.read.parquet(out)
-    written.select("id").write.mode("append").parquet(os.path.join(root, "seen"))
-    return written
+    posts = os.path.join(root, "posts")
+    stored = read_or_empty(spark, posts, "id bigint").select("id")
+    fresh = dedupe_posts(lines).join(stored, "id", "left_anti")
+    out = os.path.join(posts, f"run={run_id}")
+    fresh.write.mode("append").parquet(out)
+    return spark.read.schema(fresh.schema).parquet(out)

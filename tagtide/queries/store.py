@@ -10,7 +10,7 @@ from tagtide.plans import store
 from tagtide.session import scratch_path
 from tagtide.sinks.documents import upsert_documents
 from tagtide.sinks.trend_store import read_store, replace_windows, seed_store
-from tagtide.sources.tables import read_archive_records, read_stored_trends, spread
+from tagtide.sources.tables import read_archive_records, read_stored_trends
 
 RECOMPUTE_FROM_MS = 1_705_276_800_000  # 2024-01-15 00:00 UTC
 DOCUMENT_DDL = "window_end_ms bigint, trends array<struct<hashtag:string,mentions:bigint,rank:bigint>>, _id bigint"
@@ -25,21 +25,21 @@ def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> str:
 def write_trends_replace_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store fresh daily top-ten trends over the existing store; return the store after the write."""
     path = _seeded_store(spark, tables_dir, "trend-store")
-    replace_windows(store.fresh_trends(spread(read_archive_records(spark, tables_dir)), DAY_MS, 10), path)
+    replace_windows(store.fresh_trends(read_archive_records(spark, tables_dir), DAY_MS, 10), path)
     return read_store(spark, path)
 
 
 def recompute_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute windows ending after 2024-01-15 00:00 UTC into the store; return the store."""
     path = _seeded_store(spark, tables_dir, "trend-store")
-    store.recompute_into_store(spark, spread(read_archive_records(spark, tables_dir)), path, RECOMPUTE_FROM_MS, DAY_MS, 10)
+    store.recompute_into_store(spark, read_archive_records(spark, tables_dir), path, RECOMPUTE_FROM_MS, DAY_MS, 10)
     return read_store(spark, path)
 
 
 def trend_documents_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily top ten as one document per window, upserted by ``_id``; return the stored documents."""
     path = scratch_path(spark, "trend-documents")
-    upsert_documents(store.trend_documents(spread(read_archive_records(spark, tables_dir))), path)
+    upsert_documents(store.trend_documents(read_archive_records(spark, tables_dir)), path)
     return spark.read.schema(DOCUMENT_DDL).parquet(path).select("_id", "window_end_ms", "trends")
 
 
@@ -50,6 +50,6 @@ def validate_trend_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily trends against trends recomputed from the archive."""
-    return store.trend_drift(spread(read_archive_records(spark, tables_dir)), read_stored_trends(spark, tables_dir))
+    return store.trend_drift(read_archive_records(spark, tables_dir), read_stored_trends(spark, tables_dir))
 
 

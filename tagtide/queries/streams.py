@@ -14,6 +14,7 @@ from tagtide.functions.json import MESSAGE_DDL
 from tagtide.functions.time import DAY_MS, HOUR_MS
 from tagtide.session import scratch_path
 from tagtide.sinks.trend_store import read_store
+from tagtide.sources.tables import read_or_empty
 from tagtide.streaming import ingest
 from tagtide.streaming import trends as st
 from tagtide.streaming.runner import table_stream
@@ -27,13 +28,9 @@ def _decoded_messages(spark: SparkSession, topic_path: str) -> DataFrame:
 
 
 def stream_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming producer over the landed feed; a second run republishes nothing.
-
-    Returns the published messages decoded to their wire fields.
-    """
+    """Streaming producer over the landed feed; returns the published messages decoded to their wire fields."""
     root = scratch_path(spark, "stream-producer")
     topic_path = ingest.stream_feed_to_topic(spark, tables_dir, root)
-    ingest.stream_feed_to_topic(spark, tables_dir, root)  # restart: the checkpoint holds, nothing is added
     return _decoded_messages(spark, topic_path)
 
 
@@ -55,7 +52,7 @@ def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running all-time mentions per tag over the archive stream."""
     root = scratch_path(spark, "stream-counts")
     out = st.running_counts(spark, table_stream(spark, tables_dir, "archive_records.parquet"), root)
-    return spark.read.schema("hashtag string, mentions bigint").parquet(out)
+    return st.read_running_counts(spark, out)
 
 
 def topic_to_trend_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,12 +76,5 @@ def stream_late_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
         .parquet(landing_dir)
     )
     _, late = st.late_rows_report(spark, records, root, duration_ms=600_000, delay_ms=300_000, k=10)
-    schema = "timestamp bigint, hashtags array<string>, dt date, batch_id int"
-    try:
-        rows = spark.read.schema(schema).parquet(late)
-        rows.schema  # resolves the path now, so a run without late rows gives an empty result
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        rows = spark.createDataFrame([], schema)
+    rows = read_or_empty(spark, late, "timestamp bigint, hashtags array<string>, batch_id int")
     return rows.select("batch_id", "timestamp", "hashtags")

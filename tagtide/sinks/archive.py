@@ -41,7 +41,7 @@ def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", from_ms:
     are returned, and only the ``dt`` partitions that can hold them (plus
     the null partition) are listed and read.
     """
-    archive = spark.read.format(fmt).schema(ARCHIVE_DDL).load(path)
+    archive = spark.read.format(fmt).schema(ARCHIVE_DDL).load(path).select("timestamp", "hashtags", "dt")
     if from_ms is None:
         return archive
     return archive_since(archive, from_ms)

@@ -1,9 +1,7 @@
 """Publishing hashtag messages to the topic.
 
-Messages are keyless UTF-8 JSON payloads.  With a broker list they go to
-Kafka through Spark's Kafka sink (at-least-once); a folder path keeps them
-as a table with the same ``key, value`` columns, which is how the jobs are
-exercised without a broker.
+Messages are keyless UTF-8 JSON payloads that go to
+Kafka through Spark's Kafka sink (at-least-once).
 """
 
 from __future__ import annotations
@@ -27,8 +25,3 @@ def write_topic(
     if retries is not None:
         writer = writer.option("kafka.retries", str(retries))
     writer.save()
-
-
-def write_topic_files(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Keep ``key, value`` message rows as Parquet files under ``path``."""
-    messages.select("key", "value").write.mode(mode).parquet(path)

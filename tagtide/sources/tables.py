@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The tables the service keeps, by name.
@@ -59,16 +60,11 @@ def read_stored_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_trends")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small table held in one file (or one row group) scans as a single
-    task, which would run all per-row work (JSON parsing, exploding,
-    encoding) on one core.  Such inputs are redistributed round-robin over
-    the default parallelism.  Large inputs already scan as at least that many
-    partitions and are returned unchanged, so this adds no shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_or_empty(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:
+    """The rows stored at ``path``, or none when nothing was written there yet."""
+    try:
+        return spark.read.format(fmt).schema(ddl).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)

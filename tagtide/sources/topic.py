@@ -2,22 +2,19 @@
 
 With a broker list, the topic is read through Spark's Kafka source (the
 ``spark-sql-kafka`` package must be on the classpath).  A topic kept as a
-table of the source's envelope columns is read with ``read_topic_snapshot``
-or streamed from its folder with ``stream_topic_files``.
+table of the source's envelope columns is read with ``read_topic_snapshot``.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-ENVELOPE_DDL = (
-    "key binary, value binary, topic string, partition int, offset bigint, "
-    "timestamp timestamp, timestampType int"
-)
+#: Kafka's mark for a partition's earliest retained offset.
+EARLIEST_OFFSET = -2
 
 
 def broker_list(brokers: str | Sequence[str]) -> str:
@@ -66,17 +63,7 @@ def read_topic_table(messages: DataFrame, topic: str = "tweets") -> DataFrame:
 
 def starting_offsets_json(points: list[tuple[str, int, int]]) -> str:
     """Kafka ``startingOffsets`` JSON from ``(topic, partition, offset)`` resume points."""
-    import json
-
     spec: dict[str, dict[str, int]] = {}
     for topic, partition, offset in points:
         spec.setdefault(topic, {})[str(partition)] = int(offset)
     return json.dumps(spec, sort_keys=True)
-
-
-def stream_topic_files(spark: SparkSession, folder: str, pattern: str = "*.parquet", **options: str) -> DataFrame:
-    """The envelope table's files as a stream (one micro-batch per ``maxFilesPerTrigger`` files)."""
-    reader = spark.readStream.schema(ENVELOPE_DDL).option("pathGlobFilter", pattern)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(folder)

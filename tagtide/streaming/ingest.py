@@ -12,11 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators.messages import decode_records, encode_records, latest_commits, of_topic
 from tagtide.operators.posts import classify_lines, producer_selection
 from tagtide.sinks.documents import append_documents
-from tagtide.sources.topic import broker_list, read_topic, starting_offsets_json
+from tagtide.sinks.topic import write_topic
+from tagtide.sources.topic import EARLIEST_OFFSET, read_topic, starting_offsets_json
 from tagtide.streaming.runner import await_all, table_stream, with_trigger
 
 METRICS_DDL = "batch_id bigint, status string, n_rows bigint, error string, written_at timestamp"
@@ -27,33 +29,65 @@ def decoded_topic_stream(topic_stream: DataFrame, topic: str = "tweets") -> Data
     return decode_records(of_topic(topic_stream, topic))
 
 
-def start_archive_sink(records: DataFrame, archive_path: str, checkpoint: str, available_now: bool = True):
+def start_archive_sink(
+    records: DataFrame,
+    archive_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    fmt: str = "parquet",
+    interval: str | None = None,
+) -> StreamingQuery:
     """Append records to the dt-partitioned archive (exactly-once through the file sink's log)."""
     writer = (
-        records.writeStream.format("parquet")
+        records.writeStream.format(fmt)
         .partitionBy("dt")
         .option("path", archive_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
-def start_documents_sink(records: DataFrame, target: str, checkpoint: str, fmt: str = "json", available_now: bool = True, **options: str):
+def start_documents_sink(
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    fmt: str = "json",
+    available_now: bool = True,
+    interval: str | None = None,
+    **options: str,
+) -> StreamingQuery:
     """Append each micro-batch to the document store (at-least-once)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_documents(batch.select("timestamp", "hashtags"), target, fmt=fmt, **options)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now).start()
-
-
-def fan_out(records: DataFrame, root: str, available_now: bool = True) -> list:
-    """Start the archive and document sinks as separate queries over one decoded stream."""
+    return with_trigger(writer, available_now, interval).start()
+
+
+def fan_out(
+    records: DataFrame,
+    root: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    archive_format: str = "parquet",
+    documents_format: str = "json",
+    documents_options: dict[str, str] | None = None,
+) -> list[StreamingQuery]:
+    """Start the archive and document sinks as separate queries over one decoded stream.
+
+    ``documents_format="mongodb"`` writes to the server and collection named in
+    ``documents_options``; file formats write under ``root/documents``.
+    """
+    archive, documents = os.path.join(root, "archive"), os.path.join(root, "documents")
+    checkpoints = os.path.join(root, "_checkpoints")
     return [
-        start_archive_sink(records, os.path.join(root, "archive"), os.path.join(root, "_checkpoints", "archive"), available_now),
-        start_documents_sink(records, os.path.join(root, "documents"), os.path.join(root, "_checkpoints", "documents"), available_now=available_now),
+        start_archive_sink(records, archive, os.path.join(checkpoints, "archive"), available_now, archive_format, interval),
+        start_documents_sink(
+            records, documents, os.path.join(checkpoints, "documents"), documents_format, available_now, interval,
+            **(documents_options or {}),
+        ),
     ]
 
 
@@ -63,12 +97,6 @@ def consume_topic_stream(spark: SparkSession, tables_dir: str, root: str, topic:
     await_all(fan_out(decoded_topic_stream(stream, topic), root))
 
 
-def consume_kafka(spark: SparkSession, brokers, root: str, topic: str = "tweets") -> list:
-    """Consumer over a live Kafka topic, from its earliest retained offset; runs until stopped."""
-    stream = read_topic(spark, brokers, topic, streaming=True)
-    return fan_out(decoded_topic_stream(stream, topic), root, available_now=False)
-
-
 # ------------------------------------------------------------------ producer
 
 
@@ -90,17 +118,18 @@ def start_kafka_sink(
     topic: str = "tweets",
     retries: int | None = None,
     available_now: bool = False,
-):
-    """Publish messages to Kafka (at-least-once), continuing from the checkpoint after a restart."""
-    writer = (
-        messages.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", broker_list(brokers))
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-    )
-    if retries is not None:
-        writer = writer.option("kafka.retries", str(retries))
-    return with_trigger(writer, available_now).start()
+    report_path: str | None = None,
+) -> StreamingQuery:
+    """Publish messages to Kafka (at-least-once), continuing from the checkpoint after a restart.
+
+    With ``report_path``, every micro-batch leaves a delivery report row there.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_topic(batch, brokers, topic, retries)
+
+    writer = messages.writeStream.foreachBatch(reporting_writer(write, report_path) if report_path else write)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def stream_feed_to_topic(spark: SparkSession, tables_dir: str, root: str, language: str = "en") -> str:
@@ -163,26 +192,27 @@ def publish_with_report(spark: SparkSession, lines: DataFrame, root: str, langua
     return topic_path, metrics_path
 
 
-def resume_points(commits: DataFrame, sink: str, topic: str = "tweets") -> list[tuple[str, int, int]]:
-    """``(topic, partition, next_offset)`` of the sink's latest commit per partition.
+def resume_points(commits: DataFrame, sink: str, partitions: int, topic: str = "tweets") -> list[tuple[str, int, int]]:
+    """``(topic, partition, offset)`` where the sink goes on in each of the topic's ``partitions``.
 
-    One row per topic partition, so the list is bounded by the topic's
-    layout; it is read to the driver to build Kafka's ``startingOffsets``.
+    Kafka's ``startingOffsets`` must name every partition; those without a
+    commit get its mark for the earliest offset.  One row per partition is
+    read to the driver.
     """
     latest = latest_commits(commits.where((F.col("sink") == sink) & (F.col("topic") == topic)))
-    return [(r["topic"], r["partition"], r["committed_offset"]) for r in latest.collect()]
+    offsets = dict.fromkeys(range(partitions), EARLIEST_OFFSET)
+    offsets |= {r["partition"]: r["committed_offset"] for r in latest.collect()}
+    return [(topic, partition, offset) for partition, offset in offsets.items()]
 
 
 def resume_kafka_archive(
-    spark: SparkSession, brokers, commits: DataFrame, sink: str, root: str, topic: str = "tweets"
-):
+    spark: SparkSession, brokers, commits: DataFrame, sink: str, root: str, partitions: int, topic: str = "tweets"
+) -> StreamingQuery:
     """Start the archive sink on Kafka from the sink's committed offsets (earliest where none).
 
-    Used when a consumer moves to a new checkpoint: partitions with a commit
-    resume at its ``next_offset``, the others from the earliest retained one.
+    Used when a consumer moves to a new checkpoint.
     """
-    points = resume_points(commits, sink, topic)
-    start = starting_offsets_json(points) if points else "earliest"
+    start = starting_offsets_json(resume_points(commits, sink, partitions, topic))
     stream = read_topic(spark, brokers, topic, streaming=True, starting_offsets=start)
     records = decoded_topic_stream(stream, topic)
     return start_archive_sink(records, os.path.join(root, "archive"), os.path.join(root, "_checkpoints", "archive"), available_now=False)

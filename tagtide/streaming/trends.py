@@ -20,6 +20,7 @@ from tagtide.functions.tags import mentions_of
 from tagtide.functions.time import is_timed
 from tagtide.operators.mentions import top_trends_per_window
 from tagtide.sinks.trend_store import TREND_COLUMNS, TREND_DDL, replace_windows
+from tagtide.sources.tables import read_or_empty
 from tagtide.streaming.runner import await_all, table_stream, with_trigger
 
 
@@ -109,10 +110,10 @@ def archive_stream_trends(spark: SparkSession, tables_dir: str, root: str, durat
 
 
 def running_counts(spark: SparkSession, records: DataFrame, root: str, available_now: bool = True) -> str:
-    """All-time mentions per tag, the full table rewritten after every micro-batch.
+    """All-time mentions per tag; returns the path that ``read_running_counts`` reads.
 
-    Complete mode keeps one state row per tag in the checkpointed state
-    store, so a restart continues the counts without recounting.
+    The checkpointed state holds one row per tag, so a restart continues the
+    counts.  Each micro-batch appends the new counts of the tags it changed.
     """
     counts = records.select(F.explode(mentions_of("hashtags")).alias("hashtag")).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("mentions")
@@ -120,15 +121,21 @@ def running_counts(spark: SparkSession, records: DataFrame, root: str, available
     out = os.path.join(root, "counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("append").parquet(out)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write).option(
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", os.path.join(root, "_checkpoints", "counts")
     )
     await_all([with_trigger(writer, available_now).start()])
     return out
 
 
+def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``hashtag, mentions`` now: counts only grow, so the largest one of a tag is its latest."""
+    stored = spark.read.schema("hashtag string, mentions bigint").parquet(path)
+    return stored.groupBy("hashtag").agg(F.max("mentions").alias("mentions"))
+
+
 def late_rows(records: DataFrame, duration_ms: int, watermark_ms: int) -> DataFrame:
     """Tagged rows of one micro-batch whose window had closed under the watermark in force for it."""
     timed = records.where(is_timed("timestamp") & (F.size(mentions_of("hashtags")) > 0))
@@ -141,36 +148,32 @@ def late_rows_report(
 ) -> tuple[str, str]:
     """Streaming trends that also keep the records dropped as late.
 
-    Each micro-batch is checked against the watermark in force when it
-    started (the largest event time of earlier batches minus the delay),
-    which is the rule Spark's stateful window aggregation applies; rows of
-    windows that had already closed are appended to ``root/late`` with the
-    batch id.  The running watermark is kept beside the checkpoint so a
-    restart continues from it.  Returns (store path, late-rows path).
+    Spark's window aggregation drops a micro-batch's rows by the watermark of
+    the batch before it, which comes from the event times before that one.
+    The same rule is applied here: rows of windows closed by then are stored
+    in ``root/late`` with the batch id.  A run ends with a batch without data,
+    so the next run starts from all event times seen, which are kept beside
+    the checkpoint.  A batch repeated after a failure may report its rows
+    twice.  Returns (store path, late-rows path).
     """
     store = os.path.join(root, "store")
     late_path = os.path.join(root, "late")
     mark_path = os.path.join(root, "_watermark")
 
-    def saved_high(s: SparkSession) -> int | None:
-        try:
-            row = s.read.parquet(mark_path).agg(F.max("max_event_ms").alias("m")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return None
-        return row["m"]
-
+    marks = read_or_empty(spark, mark_path, "max_event_ms bigint, batch_id bigint")
+    # Largest event time of all batches so far, and of those before the last one.
     state: dict[str, int | None] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if "high" not in state:  # once per run; later batches use the value kept here
-            state["high"] = saved_high(s)
+        if not state:  # once per run; a batch that is repeated does not count itself
+            high = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
+            state.update(high=high, before=high)
         high = state["high"]
-        if high is not None:
-            late = late_rows(batch, duration_ms, high - delay_ms)
-            late.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(late_path)
+        if state["before"] is not None:
+            late = late_rows(batch, duration_ms, state["before"] - delay_ms)
+            late.write.mode("append").parquet(f"{late_path}/batch_id={batch_id}")
+        state["before"] = high
         seen = batch.where(is_timed("timestamp")).agg(F.max("timestamp").alias("max_event_ms")).first()["max_event_ms"]
         if seen is not None and (high is None or seen > high):
             state["high"] = seen

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.plans.apps import run_consumer, run_producer, run_recompute
 from tagtide.session import scratch_path
-from tagtide.sinks.archive import read_archive, write_archive
+from tagtide.sinks.archive import AVRO_FORMAT, read_archive, write_archive
 from tagtide.sinks.trend_store import read_store, seed_store
 from tagtide.sources.tables import read_archive_records, read_stored_trends
 from tagtide.streaming.runner import await_all
@@ -45,8 +45,8 @@ def test_producer_then_consumer(spark):
     envelope.write.parquet(staged)
     stream = spark.readStream.schema(envelope.schema).parquet(staged)
     consumed = os.path.join(root, "consumer")
-    await_all(run_consumer(spark, consumed, messages=stream, available_now=True))
-    archive = read_archive(spark, os.path.join(consumed, "archive"))
+    await_all(run_consumer(spark, consumed, messages=stream, available_now=True, archive_format=AVRO_FORMAT))
+    archive = read_archive(spark, os.path.join(consumed, "archive"), AVRO_FORMAT)
     got = sorted((r["timestamp"], tuple(r["hashtags"]), r["dt"].isoformat()) for r in archive.collect())
     assert got == [(1704067200000, ("x", "y"), "2024-01-01"), (1704067260000, ("x",), "2024-01-01")]
 

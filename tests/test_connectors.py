@@ -6,7 +6,9 @@ import json
 
 import pytest
 
+from tagtide.plans.consumer import COMMIT_DDL
 from tagtide.sources.topic import broker_list, kafka_options, read_topic, starting_offsets_json
+from tagtide.streaming.ingest import resume_points
 
 
 def test_brokers_accept_lists_and_strings():
@@ -29,6 +31,11 @@ def test_resume_points_become_starting_offsets():
     assert spec == {"tweets": {"0": 12, "3": 40}}
 
 
+def test_partitions_without_a_commit_start_at_the_earliest_offset(spark):
+    commits = spark.createDataFrame([("archive", 3, "tweets", 1, 40, None), ("other", 9, "tweets", 0, 7, None)], COMMIT_DDL)
+    assert resume_points(commits, "archive", 3) == [("tweets", 0, -2), ("tweets", 1, 40), ("tweets", 2, -2)]
+
+
 def test_missing_kafka_package_fails_clearly(spark):
     try:
         spark._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")

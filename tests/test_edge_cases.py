@@ -15,6 +15,15 @@ from tagtide.session import scratch_path
 from tagtide.sources.feed import read_landed_lines
 from tagtide.streaming import trends as st
 
+# Made-up lines that look like publishable posts but are not one valid JSON object.
+NOT_ONE_OBJECT = [
+    '{"id":20,"lang":"en","text":"t","entities":{"hashtags":[{"text":"x"}]}} {"id":21}',
+    '{"id":22,"lang":"en","text":"t","entities":{"hashtags":[{"text":"x"}]}} junk}',
+    '{"id":23,"lang":"en","text":"t","entities":{"hashtags":[{"text":"x"}]}}],[{}',
+    "{'id':24,'lang':'en','text':'t','entities':{'hashtags':[{'text':'x'}]}}",
+    '{"id":25,"lang":"en","text":"a\tb","entities":{"hashtags":[{"text":"x"}]}}',
+]
+
 # Made-up feed lines covering every kind of input the producer meets.
 FEED = [
     ('{"id":1,"lang":"en","text":"t","timestamp_ms":"1704067200000","entities":{"hashtags":[{"text":"Spark"},{"text":"data"}]}}',
@@ -38,6 +47,7 @@ FEED = [
     ('{"id":13,"lang":"en","text":"t","entities":{"hashtags":[{"text":"x"}]}} trailing', None),
     ("   ", None),
     ("", None),
+    *((line, None) for line in NOT_ONE_OBJECT),
 ]
 
 # Made-up topic payloads and the record each must decode to.
@@ -63,6 +73,9 @@ PAYLOADS = [
     (None, None, None),
     (b'\xff\xfe{"timestamp":"1","hashtags":["bad"]}', None, None),  # made-up invalid UTF-8
     (b'{"timestamp":"3","hashtags":["t"]} trailing', None, None),
+    (b'{"timestamp":"3","hashtags":["t"]},{"timestamp":"4"}', None, None),
+    (b"{'timestamp':'3','hashtags':['t']}", None, None),
+    (b'{"timestamp":"3","hashtags":["a\tb"]}', None, None),
 ]
 
 
@@ -81,10 +94,10 @@ def test_line_kinds(spark):
     )
     kinds = [r["kind"] for r in parse_feed_lines(lines).collect()]
     assert kinds.count("blank") == 2
-    assert kinds.count("malformed") == 3
+    assert kinds.count("malformed") == 3 + len(NOT_ONE_OBJECT)
     assert kinds.count("delete") == 2
     assert kinds.count("notice") == 1
-    assert kinds.count("post") == len(FEED) - 8
+    assert kinds.count("post") == len(FEED) - 8 - len(NOT_ONE_OBJECT)
 
 
 def test_every_payload_gives_exactly_one_record(spark):
@@ -108,7 +121,7 @@ def test_quarantine_reasons(spark):
     assert got == {
         4: "bad_timestamp", 5: "bad_timestamp", 8: "bad_timestamp", 9: "bad_timestamp",
         10: "bad_hashtags", 14: "malformed", 15: "malformed", 16: "malformed",
-        17: "empty_value", 18: "null_value", 19: "bad_utf8", 20: "malformed",
+        17: "empty_value", 18: "null_value", 19: "bad_utf8", 20: "malformed", 21: "malformed", 22: "malformed", 23: "malformed",
     }
 
 
@@ -130,6 +143,26 @@ def _land_batches(spark, folder, batches):
         time.sleep(0.05)
 
 
+def test_counted_and_late_mentions_add_up_to_all(spark):
+    # Made-up micro-batches, one row each but the last, in minutes.  A row is dropped by the watermark of the batch before.
+    minutes = [[1], [30], [3], [60], [61], [2], [100], [5, 99], [500]]
+    root = scratch_path(spark, "late-sum")
+    landing = os.path.join(root, "landing")
+    start, duration = 1_704_067_200_000, 600_000
+    split = 6  # a second run goes on from the first one's checkpoint
+    for part in (minutes[:split], minutes[split:]):
+        _land_batches(spark, landing, [[(start + m * 60_000, ["a"]) for m in batch] for batch in part])
+        stream = spark.readStream.schema("timestamp bigint, hashtags array<string>").option("maxFilesPerTrigger", "1")
+        store, late = st.late_rows_report(spark, stream.parquet(landing), root, duration, 300_000, 10)
+    counted = {r["window_start_ms"]: r["mentions"] for r in spark.read.parquet(store).collect()}
+    dropped = [r["timestamp"] for r in spark.read.parquet(late).collect()]
+    closed = [start + m * 60_000 for batch in minutes[:-1] for m in batch]
+    assert dropped and sum(counted.values()) + len(dropped) == len(closed)
+    for window in {t - t % duration for t in closed}:
+        inside = sum(t - t % duration == window for t in closed)
+        assert counted.get(window, 0) + sum(t - t % duration == window for t in dropped) == inside
+
+
 def test_streaming_windows_drop_late_rows_and_recompute_recovers_them(spark):
     minute = 60_000
     t0 = 1_704_067_200_000

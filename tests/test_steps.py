@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.operators.messages import resume_from_commits
 from tagtide.plans import consumer
 from tagtide.plans.store import recompute_into_store, trend_documents
 from tagtide.session import scratch_path
@@ -60,6 +61,20 @@ def test_resume_twice_adds_nothing(spark, folder):
     assert read_archive(spark, os.path.join(root, "archive")).count() == n_first
 
 
+def test_resume_after_a_stop_before_the_commit(spark, folder):
+    root = scratch_path(spark, "resume-stopped")
+    commits_path, archive = os.path.join(root, "commits"), os.path.join(root, "archive")
+    read_consumer_offsets(spark, folder).write.parquet(commits_path)
+    messages = read_topic_snapshot(spark, folder)
+    commits = consumer.read_commits(spark, commits_path)
+    half = messages.where("offset % 2 = 0")
+    consumer.write_pending(spark, half, commits, "archive", archive)  # stops here: part of the rows, no commit
+    written = consumer.resume_batch(spark, messages, commits, "archive", archive, commits_path)
+    whole = resume_from_commits(messages, commits, "archive").select("partition", "offset")
+    assert rows(written.select("partition", "offset")) == rows(whole)
+    assert read_archive(spark, archive).count() == whole.count()
+
+
 def test_recompute_rerun_changes_nothing(spark, folder):
     path = scratch_path(spark, "recompute-twice")
     seed_store(read_stored_trends(spark, folder), path)
