@@ -44,18 +44,7 @@ def utc_hour(ms: str | Column) -> Column:
     return (F.pmod(_col(ms), F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("int")
 
 
-def date_start_ms(d: str | Column) -> Column:
-    """Epoch ms of 00:00 UTC on a date."""
-    return F.unix_date(_col(d)).cast("long") * F.lit(DAY_MS)
-
-
 def archive_dt(ts: str | Column) -> Column:
     """The archive's ``dt`` partition value: the UTC date of a timed value, else null."""
     ts = _col(ts)
     return F.when(is_timed(ts), utc_date(ts))
-
-
-def to_event_time(ts: str | Column) -> Column:
-    """Timestamp column for event-time operators (watermarks, session windows)."""
-    ts = _col(ts)
-    return F.when(is_timed(ts), F.timestamp_millis(ts))

@@ -194,27 +194,25 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per sink, topic and partition: committed position, partition end, and messages still waiting.
 
-    Sink names are configuration (a handful), so they are read to the driver
-    and each topic partition is paired with every sink by exploding that list.
+    Sink names are configuration (a handful), so they are read to the driver;
+    one pass over the topic then counts the waiting messages of every sink.
     """
     sinks = sorted(r["sink"] for r in offsets.select("sink").distinct().collect())
     commits = latest_commits(offsets)
-    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    sink_list = F.array(*[F.lit(s) for s in sinks]) if sinks else F.array().cast("array<string>")
-    positions = ends.select("topic", "partition", "end_offset", F.explode(sink_list).alias("sink")).join(
+    # One row per topic partition, with every sink's position in a column of its own.
+    reached = [F.max(F.when(F.col("sink") == s, F.col("committed_offset"))).alias(f"from_{i}") for i, s in enumerate(sinks)]
+    points = commits.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("sinks"), *reached)
+    placed = join_small(messages.select("topic", "partition", "offset"), points, ["topic", "partition"], "left")
+    waiting = [
+        F.count(F.when(F.col(f"from_{i}").isNull() | (F.col("offset") >= F.col(f"from_{i}")), F.lit(1))).alias(f"pending_{i}")
+        for i in range(len(sinks))
+    ]
+    counted = placed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"), *waiting)
+    by_sink = [F.struct(F.lit(s).alias("sink"), F.col(f"pending_{i}").alias("pending")) for i, s in enumerate(sinks)]
+    per_sink = F.inline(F.array(*by_sink).cast("array<struct<sink: string, pending: bigint>>"))
+    return counted.select("topic", "partition", "end_offset", per_sink).join(
         commits, ["sink", "topic", "partition"], "left"
-    )
-    per_msg = join_small(
-        messages.select("topic", "partition", "offset"),
-        positions.select("sink", "topic", "partition", "committed_offset"),
-        ["topic", "partition"],
-        "inner",
-    )
-    waiting = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    pending = per_msg.groupBy("sink", "topic", "partition").agg(F.count(F.when(waiting, F.lit(1))).alias("pending"))
-    return positions.join(pending, ["sink", "topic", "partition"]).select(
-        "sink", "topic", "partition", "committed_offset", "last_commit_at", "end_offset", "pending"
-    )
+    ).select("sink", "topic", "partition", "committed_offset", "last_commit_at", "end_offset", "pending")
 
 
 def topic_throughput(messages: DataFrame) -> DataFrame:
