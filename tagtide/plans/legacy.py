@@ -33,4 +33,4 @@ def write_legacy_avro(records: DataFrame, path: str) -> None:
 
 
 def read_legacy_avro(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format(AVRO_FORMAT).load(path)
+    return spark.read.format(AVRO_FORMAT).schema("timestamp binary, hashtags binary").load(path)

@@ -112,11 +112,6 @@ def case_folded_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.case_folded_trends(_archive(spark, tables_dir), k=10)
 
 
-def read_archive_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived records from 2024-01-15 00:00 UTC onward, pruned by date."""
-    return a.archive_since(_archive(spark, tables_dir), 1_705_276_800_000)
-
-
 def archive_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date partition: rows, nulls, empty lists, null elements, repeats and date mismatches."""
     return a.archive_quality_report(_archive(spark, tables_dir))

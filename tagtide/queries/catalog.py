@@ -38,7 +38,7 @@ JOBS: dict[str, Job] = {
     "records_with_hashtag": analytics.records_with_hashtag,
     "hashtag_association_rules": analytics.hashtag_association_rules,
     "case_folded_trends": analytics.case_folded_trends,
-    "read_archive_since": analytics.read_archive_since,
+    "read_archive_since": ingest.read_archive_since,
     "parse_feed_lines": ingest.parse_feed_lines,
     "quarantine_feed_lines": ingest.quarantine_feed_lines,
     "sample_posts": ingest.sample_posts,
@@ -79,4 +79,8 @@ JOBS: dict[str, Job] = {
     "trend_lifetimes": analytics.trend_lifetimes,
     "hourly_activity_profile": analytics.hourly_activity_profile,
     "post_text_log": ingest.post_text_log,
+    "feed_to_trend_store": store.feed_to_trend_store,
+    "refresh_trends_with_late_data": store.refresh_trends_with_late_data,
+    "repair_archive_timestamps": ingest.repair_archive_timestamps,
+    "stream_topic_to_encoded_archive": ingest.stream_topic_to_encoded_archive,
 }

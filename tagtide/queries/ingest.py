@@ -14,9 +14,10 @@ from tagtide.operators import posts
 from tagtide.operators.sampling import sampled_daily_trends
 from tagtide.plans import consumer, legacy, producer
 from tagtide.plans.dedupe import ingest_new_posts
+from tagtide.plans.repair import repair_archive
 from tagtide.session import scratch_path
 from tagtide.sinks.archive import compact_archive as compact
-from tagtide.sinks.archive import read_archive
+from tagtide.sinks.archive import read_archive, read_since, write_by_event_day
 from tagtide.sources.tables import (
     read_archive_records,
     read_consumer_offsets,
@@ -25,11 +26,14 @@ from tagtide.sources.tables import (
     read_topic_snapshot,
 )
 from tagtide.sources.topic import read_topic_table
-from tagtide.streaming.ingest import consume_topic_stream
+from tagtide.streaming.ingest import archive_encoded_topic, consume_topic_stream
 
 TOPIC = "tweets"
 LANGUAGE = "en"
 SAMPLE_FRACTION = 0.25
+ARCHIVE_FROM_MS = 1_705_276_800_000  # 2024-01-15 00:00 UTC
+#: The service ran from 2024-01-01 up to 2024-01-31, UTC.
+SERVICE_PERIOD_MS = (1_704_067_200_000, 1_706_659_200_000)
 
 
 # ------------------------------------------------------------------ producer
@@ -178,6 +182,24 @@ def ingest_topic_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archive(spark, f"{root}/archive")
 
 
+def stream_topic_to_encoded_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into Avro files in the legacy per-column layout; return the encoded rows."""
+    root = scratch_path(spark, "encoded-consumer")
+    archive_encoded_topic(spark, tables_dir, root, TOPIC)
+    return legacy.read_legacy_avro(spark, f"{root}/archive")
+
+
+def read_archive_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the archive by event day; return its records since 2024-01-15 00:00 UTC, reading no earlier day."""
+    path = scratch_path(spark, "archive-by-day")
+    write_by_event_day(read_archive_records(spark, tables_dir), path)
+    return read_since(spark, path, ARCHIVE_FROM_MS)
+
+
+def repair_archive_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring event times given in seconds or microseconds to milliseconds; return the repaired archive."""
+    return repair_archive(spark, read_archive_records(spark, tables_dir), scratch_path(spark, "repaired"), *SERVICE_PERIOD_MS)
+
 
 def post_text_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the producer; return the post texts it logs (every English, non-deleted post)."""

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.time import DAY_MS
-from tagtide.plans import store
+from tagtide.plans import arrivals, service, store
 from tagtide.session import scratch_path
 from tagtide.sinks.documents import upsert_documents
 from tagtide.sinks.trend_store import read_store, replace_windows, seed_store
-from tagtide.sources.tables import read_archive_records, read_stored_trends
+from tagtide.sources.tables import read_archive_records, read_arrival_log, read_feed_lines, read_stored_trends
 
 RECOMPUTE_FROM_MS = 1_705_276_800_000  # 2024-01-15 00:00 UTC
 DOCUMENT_DDL = "window_end_ms bigint, trends array<struct<hashtag:string,mentions:bigint,rank:bigint>>, _id bigint"
@@ -53,3 +53,13 @@ def trend_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.trend_drift(read_archive_records(spark, tables_dir), read_stored_trends(spark, tables_dir))
 
 
+
+
+def feed_to_trend_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed lines to stored daily top tens, each post counted once and withdrawn posts left out."""
+    return service.feed_to_trend_store(spark, read_feed_lines(spark, tables_dir), scratch_path(spark, "service"))
+
+
+def refresh_trends_with_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily top tens kept current day by day, revising only the windows that each day's arrivals touch."""
+    return arrivals.replay_arrivals(spark, read_arrival_log(spark, tables_dir), scratch_path(spark, "arrivals"))

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.time import archive_dt, utc_date
 from tagtide.operators.analytics import archive_since
 
 ARCHIVE_DDL = "timestamp bigint, hashtags array<string>, dt date"
@@ -78,3 +79,17 @@ def compact_archive(
         .save(target_path)
     )
     return read_archive(spark, target_path, fmt)
+
+
+def write_by_event_day(records: DataFrame, path: str) -> None:
+    """Write records in one folder for each UTC day of ``timestamp``, whatever their ``dt`` says, which is kept."""
+    dated = records.select("timestamp", "hashtags", "dt", archive_dt("timestamp").alias("event_day"))
+    # The hint gives each day few files, and splits a day that holds much of the data.
+    dated.hint("rebalance", F.col("event_day")).write.partitionBy("event_day").parquet(path)
+
+
+def read_since(spark: SparkSession, path: str, from_ms: int) -> DataFrame:
+    """Timed records at or after ``from_ms``, from an archive kept by event day; earlier days are not read."""
+    archive = spark.read.schema(f"{ARCHIVE_DDL}, event_day date").parquet(path)
+    recent = archive.where((F.col("event_day") >= utc_date(F.lit(from_ms))) & (F.col("timestamp") >= from_ms))
+    return recent.select("timestamp", "hashtags", "dt")

@@ -16,16 +16,18 @@ TREND_DDL = "window_end_ms bigint, hashtag string, mentions bigint, rank bigint,
 TREND_COLUMNS = ("window_start_ms", "window_end_ms", "hashtag", "mentions", "rank")
 
 
+def replace_folders(rows: DataFrame, path: str, *folders: str) -> None:
+    """Write ``rows`` in one folder for each value of the columns ``folders``, replacing those folders only.
+
+    The rebalance hint gives each folder few files, and splits one that holds much of the data.
+    """
+    writer = rows.hint("rebalance", *(F.col(name) for name in folders)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+
+
 def replace_windows(trends: DataFrame, path: str) -> None:
     """Write ``trends``, replacing the stored rows of every window they contain."""
-    (
-        trends.select(*TREND_COLUMNS)
-        .repartition("window_start_ms")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_start_ms")
-        .parquet(path)
-    )
+    replace_folders(trends.select(*TREND_COLUMNS), path, "window_start_ms")
 
 
 def seed_store(stored: DataFrame, path: str) -> None:

@@ -20,6 +20,7 @@ TABLES = (
     "archive_records",
     "legacy_archive",
     "stored_trends",
+    "arrival_log",
 )
 
 
@@ -60,6 +61,11 @@ def read_stored_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_trends")
 
 
+def read_arrival_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows with the time at which each one arrived."""
+    return read_table(spark, tables_dir, "arrival_log")
+
+
 def read_or_empty(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:
     """The rows stored at ``path``, or none when nothing was written there yet."""
     try:

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators.messages import decode_records, encode_records, latest_commits, of_topic
 from tagtide.operators.posts import classify_lines, producer_selection
+from tagtide.plans.legacy import encode_legacy
+from tagtide.sinks.archive import AVRO_FORMAT
 from tagtide.sinks.documents import append_documents
 from tagtide.sinks.topic import write_topic
 from tagtide.sources.topic import EARLIEST_OFFSET, read_topic, starting_offsets_json
@@ -97,6 +99,20 @@ def consume_topic_stream(spark: SparkSession, tables_dir: str, root: str, topic:
     await_all(fan_out(decoded_topic_stream(stream, topic), root))
 
 
+def start_encoded_archive_sink(
+    records: DataFrame, archive_path: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Append records to Avro files in the legacy layout, each column encoded on its own (exactly-once)."""
+    writer = encode_legacy(records).writeStream.format(AVRO_FORMAT).option("path", archive_path)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
+def archive_encoded_topic(spark: SparkSession, tables_dir: str, root: str, topic: str = "tweets") -> None:
+    """Consumer over the topic table's files that keeps its archive under ``root/archive`` in the legacy layout."""
+    records = decoded_topic_stream(table_stream(spark, tables_dir, "topic_messages.parquet"), topic)
+    await_all([start_encoded_archive_sink(records, os.path.join(root, "archive"), os.path.join(root, "_checkpoints", "archive"))])
+
+
 # ------------------------------------------------------------------ producer
 
 
