@@ -131,17 +131,25 @@ def partner_sizes(sizes: DataFrame, unshared: DataFrame | None = None) -> DataFr
     return counted.select(F.col("doc_id").alias("id"), size.alias("size"), least.alias("least"), most.alias("most"))
 
 
-def apart_pairs(lists: DataFrame, towards: DataFrame | None = None) -> DataFrame:
+def apart_pairs(lists: DataFrame, towards: DataFrame | None = None, once: bool = False) -> DataFrame:
     """``a, b``: texts of one list that are in different components and whose sizes allow a link.
 
-    With ``towards`` (``key, id``), only pairs with one of its texts.
+    With ``towards`` (``key, id``), only pairs with one of its texts.  With
+    ``once``, for texts that are in few lists each, a pair comes from the first
+    list that holds both texts, and not from each such list.
     """
     bounds = lists.groupBy("key").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     able = lists.join(bounds, "key").where("most >= smallest and least <= largest")
+    columns = ["id", "part", "size", "least", "most"]
+    if once:
+        able = able.join(able.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
+        columns.append("keys")
     first = able.join(towards, ["key", "id"], "left_semi") if towards else able
-    one = first.select("key", F.struct("id", "part", "size", "least", "most").alias("x"))
-    other = able.select("key", F.struct("id", "part", "size", "least", "most").alias("y"))
+    one = first.select("key", F.struct(*columns).alias("x"))
+    other = able.select("key", F.struct(*columns).alias("y"))
     fits = "x.part != y.part and y.size between x.least and x.most and x.size between y.least and y.most"
+    if once:
+        fits += " and key = array_min(array_intersect(x.keys, y.keys))"
     pairs = one.join(other, "key").where(fits if towards else f"x.id < y.id and {fits}")
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
@@ -209,7 +217,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         placed = written(placed.select("key", "id", F.coalesce("component", "id").alias("part")), f"{name}-lists")
         mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
         unsettled = placed.join(mixed.select("key"), "key")
-        apart = written(apart_pairs(unsettled.join(ranges, "id"), towards), f"{name}-apart")
+        apart = written(apart_pairs(unsettled.join(ranges, "id"), towards, once=name in ("short", "long")), f"{name}-apart")
         more = written(confirmed(promising(apart), sets), f"{name}-links")
         if not more.isEmpty():
             links = links.unionByName(more)
