@@ -117,15 +117,22 @@ def _by_full_text(docs: DataFrame, decided: DataFrame, unequal: DataFrame, diges
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, with all its columns."""
+    """One document of each group of equal texts, with all its columns.
+
+    Ids may be missing or repeated: a row is known by its doc_id and its text's
+    digest together, so different texts under one id are decided on apart.
+    """
     decided = exact_duplicates(spark, docs)
-    dropped = decided.where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(dropped, docs.doc_id.eqNullSafe(dropped.doc_id), "left_anti")
-    # Rows that repeat a whole document share its id, so the join above leaves all of them.
-    repeated = decided.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", sha256(normalised(F.col("text"))).alias("digest"))
+
+    def among(some: DataFrame) -> Column:
+        return rows.doc_id.eqNullSafe(some.doc_id) & (rows.digest == some.digest)
+
+    dropped = decided.where(~F.col("kept")).select("doc_id", "digest").distinct()
+    kept = rows.join(dropped, among(dropped), "left_anti")
+    # Rows that repeat an id with its text are alike here, so the join above leaves all of them.
+    repeated = decided.where("kept").groupBy("doc_id", "digest").count().where("count > 1").select("doc_id", "digest")
     if repeated.isEmpty():
-        return kept
-    same = kept.doc_id.eqNullSafe(repeated.doc_id)
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
-    )
+        return kept.select("doc.*")
+    once = kept.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "digest"])
+    return kept.join(repeated, among(repeated), "left_anti").unionByName(once).select("doc.*")

@@ -229,6 +229,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(spark, docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, with all its columns.
+
+    If ids are missing or repeated, a document is known by its doc_id and its
+    text's digest together, so different texts under one id are decided on apart.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        dropped = near_duplicates(spark, docs).where(~F.col("kept")).select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    digest = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("digest")
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", digest).alias("doc_id")).dropDuplicates(["doc_id"])
+    found = near_duplicates(spark, rows.select("doc_id", "doc.text"))
+    return rows.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select("doc.*")

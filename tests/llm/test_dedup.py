@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tagtide.llm import exact_dedup, near_dedup
+from tests.llm.conftest import words
 
 
 def exact_groups(texts):
@@ -33,6 +34,13 @@ def test_dropping_exact_duplicates_keeps_columns_and_one_row_of_each_text(spark,
     assert exact_dedup.drop_exact_duplicates(spark, no_docs).count() == 0
 
 
+def test_dropping_exact_duplicates_keeps_every_text_of_missing_and_repeated_ids(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (1, "c"), (2, "c"), (2, "d"), (2, "e"), (2, "e"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(spark, docs).collect()
+    assert sorted(r.text or "" for r in kept) == ["", "a", "b", "c", "d", "e"]
+
+
 def near_groups(texts):
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
@@ -59,3 +67,13 @@ def test_dropping_near_duplicates_keeps_columns(spark, docs, texts, no_docs):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, _, stays) in near_groups(texts).items() if stays)
     assert near_dedup.drop_near_duplicates(spark, no_docs).count() == 0
+
+
+def test_dropping_near_duplicates_keeps_every_text_of_missing_and_repeated_ids(spark):
+    one, two, three, four = (" ".join(words(seed, 100)) for seed in range(4))
+    rows = [(None, one), (None, two), (None, two + " x"), (1, three), (2, three + " x"), (2, four), (2, four), (3, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    found = [(r.text or "").removesuffix(" x") for r in kept.collect()]
+    assert sorted(found) == sorted([one, two, three, four, "", ""])
