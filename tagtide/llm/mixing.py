@@ -3,13 +3,13 @@
 Each source has a rate, the number of times its documents should occur on
 average for the source to reach its share of the mixture's bytes.  Every
 document occurs a Poisson-distributed number of times with that mean, found
-by inverting the distribution at a uniform number hashed from its doc_id and
-a seed, so runs repeat exactly and need no count per document.  The copies
+by inverting the distribution at a uniform number hashed from its doc_id, its
+text and a seed, so runs repeat exactly and need no count per document.  The copies
 are then shuffled globally by a hash.
 
 A null source is a source of its own, and null texts have no bytes.  Sources
-without a weight or without bytes take no part.  Repeated rows of one doc_id
-occur equally often.  An empty table gives an empty mixture.
+without a weight or without bytes take no part.  Rows that repeat a doc_id with
+its text occur equally often; different texts without a doc_id are drawn apart.  An empty table gives an empty mixture.
 """
 
 from __future__ import annotations
@@ -67,18 +67,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, rates: DataFrame, seed: in
     path = scratch_path(spark, "mixing-rates")
     _with_distribution(rates).select(F.struct("source", "parts", "cdf").alias("_rate")).write.parquet(path)
     table = spark.read.parquet(path)
-    joined = docs.join(table, docs.source.eqNullSafe(table["_rate.source"]))
+    own = docs.withColumn("_own", F.xxhash64("doc_id", "text"))
+    joined = own.join(table, own.source.eqNullSafe(table["_rate.source"]))
 
     def draw(part: Column) -> Column:
-        bits = F.xxhash64(docs.doc_id, F.lit(seed), part).bitwiseAND(F.lit((1 << 53) - 1))
+        bits = F.xxhash64("_own", F.lit(seed), part).bitwiseAND(F.lit((1 << 53) - 1))
         uniform = bits / F.lit(float(1 << 53))
         return F.size(F.filter("_rate.cdf", lambda reached: reached <= uniform))
 
     draws = F.transform(F.sequence(F.lit(1), F.col("_rate.parts")), draw)
     times = F.aggregate(draws, F.lit(0), lambda total, n: total + n)
     copies = F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))
-    repeated = joined.select(*docs.columns, copies.alias("_copy"))
-    repeated = repeated.withColumn("_place", F.xxhash64("doc_id", F.lit(seed + 1), "_copy"))
+    repeated = joined.select(*docs.columns, "_own", copies.alias("_copy"))
+    repeated = repeated.withColumn("_place", F.xxhash64("_own", F.lit(seed + 1), "_copy"))
     shuffled = repeated.repartition("_place").sortWithinPartitions("_place")
     names = [name for name in docs.columns if name != copy_column]
     return shuffled.select(*names, *([F.col("_copy").alias(copy_column)] if copy_column else []))
