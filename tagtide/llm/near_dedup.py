@@ -9,10 +9,12 @@ A passage that thousands of texts share puts its values into all their
 sketches.  The lists are therefore kept for groups of up to three retained
 values: texts with a Jaccard similarity of 0.75 share such a group with a
 probability of over 0.999999, and texts with one passage in common seldom do.
+Very short texts have too few groups for that and are listed by each shingle too.
 Texts with equal sets count as one.  Within a list, each text is first held
 against the most central one only; after that, only texts that are still in
 different components are compared, so that thousands of near copies cost a
-few comparisons each and no link between components is lost.
+few comparisons each and no link between listed texts of different components
+is left out, save for the share of pairs given at ``LEAST_ESTIMATE``.
 
 A text of one to four words has its word sequence as its only shingle.  Null
 texts and texts without words have none and stay alone.
@@ -37,8 +39,10 @@ SIMILAR_PERCENT = 75
 #: Smallest shingle hashes from which the lists' groups are taken, and how many of them estimate similarity.
 RETAINED, SKETCH = 192, 64
 GROUPS, GROUP_SIZE = 30, 3
-#: Pairs estimated below this share are dropped: for a similarity of 0.75 that is over four standard errors away.
-LEAST_ESTIMATE = 0.5
+#: Texts of up to so many shingles are listed by each of them too.
+FEW = 5
+#: Pairs estimated below this share are dropped: with a similarity of 0.75, fewer than one in ten thousand million.
+LEAST_ESTIMATE = 0.375
 #: Lists longer than this are long, and shingles that more texts hold are common.
 CROWDED = 32
 #: So many texts of a list are its most central ones.
@@ -46,7 +50,10 @@ CENTRAL = 16
 
 
 def list_keys(shingles: np.ndarray) -> list[int]:
-    """One key for each group of retained values: its up to three smallest, hashed together."""
+    """One key for each group of retained values: its up to three smallest, hashed together.
+
+    A set of up to ``FEW`` values also has a key for each value.
+    """
     retained = shingles[:RETAINED]
     group = retained % np.uint64(GROUPS)
     order = np.argsort(group, kind="stable")
@@ -54,7 +61,10 @@ def list_keys(shingles: np.ndarray) -> list[int]:
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else []
     ends = np.r_[starts[1:], len(group)] if len(group) else []
     data = ranked.tobytes()
-    return [xxhash.xxh3_64_intdigest(data[8 * s : 8 * min(e, s + GROUP_SIZE)]) - (1 << 63) for s, e in zip(starts, ends)]
+    spans = {(s, min(e, s + GROUP_SIZE)) for s, e in zip(starts, ends)}
+    if len(shingles) <= FEW:
+        spans |= {(i, i + 1) for i in range(len(shingles))}
+    return [xxhash.xxh3_64_intdigest(data[8 * s : 8 * e]) - (1 << 63) for s, e in spans]
 
 
 def sketches(docs: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tagtide.llm import exact_dedup, near_dedup
+from tagtide.llm.words import shingle_set
 from tests.llm.conftest import words
 
 
@@ -77,3 +79,18 @@ def test_dropping_near_duplicates_keeps_every_text_of_missing_and_repeated_ids(s
     assert kept.columns == docs.columns
     found = [(r.text or "").removesuffix(" x") for r in kept.collect()]
     assert sorted(found) == sorted([one, two, three, four, "", ""])
+
+
+def test_short_texts_that_share_most_shingles_have_a_list_in_common():
+    values = np.array([1, 2, 3, 4], np.uint64) * np.uint64(near_dedup.GROUPS)
+    assert set(near_dedup.list_keys(values)) & set(near_dedup.list_keys(values[1:]))
+    assert all(len(set(keys)) == len(keys) for keys in (near_dedup.list_keys(values[:n]) for n in range(5)))
+
+
+def test_near_duplicates_with_unlike_sketches_are_linked(spark):
+    base = words(11, 300)
+    longer = list(base)
+    for i in range(36):  # words whose shingles have small hashes crowd the shared ones out of the sketch
+        longer.append(min((f"w{i}x{j}" for j in range(200)), key=lambda w: shingle_set(" ".join([*longer[-4:], w]))[0]))
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(longer))], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(spark, docs).collect()} == {1}
