@@ -45,6 +45,8 @@ FEW = 5
 LEAST_ESTIMATE = 0.375
 #: Lists longer than this are long, and shingles that more texts hold are common.
 CROWDED = 32
+#: The comparisons of a list are dealt out in shares of about so many texts, each held against the whole list.
+SHARE = 4096
 #: So many texts of a list are its most central ones.
 CENTRAL = 16
 
@@ -141,26 +143,38 @@ def partner_sizes(sizes: DataFrame, unshared: DataFrame | None = None) -> DataFr
     return counted.select(F.col("doc_id").alias("id"), size.alias("size"), least.alias("least"), most.alias("most"))
 
 
+def size_band(size: Column) -> Column:
+    """Number of the size's band; the largest size of a band is about 4 / 3 of its smallest."""
+    return F.floor(F.log(size) / F.log(F.lit(4 / 3)))
+
+
 def apart_pairs(lists: DataFrame, towards: DataFrame | None = None, once: bool = False) -> DataFrame:
     """``a, b``: texts of one list that are in different components and whose sizes allow a link.
 
     With ``towards`` (``key, id``), only pairs with one of its texts.  With
     ``once``, for texts that are in few lists each, a pair comes from the first
     list that holds both texts, and not from each such list.
+
+    Texts meet only those in the bands of sizes that allow a link, and the
+    comparisons of a long list are dealt out over several shares.
     """
-    bounds = lists.groupBy("key").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    shares = F.ceil(F.count(F.lit(1)) / SHARE).alias("shares")
+    bounds = lists.groupBy("key").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), shares)
     able = lists.join(bounds, "key").where("most >= smallest and least <= largest")
     columns = ["id", "part", "size", "least", "most"]
     if once:
         able = able.join(able.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
         columns.append("keys")
     first = able.join(towards, ["key", "id"], "left_semi") if towards else able
-    one = first.select("key", F.struct(*columns).alias("x"))
-    other = able.select("key", F.struct(*columns).alias("y"))
+    share = F.pmod(F.xxhash64("id"), F.col("shares")).alias("share")
+    one = first.select("key", size_band(F.col("size")).alias("band"), share, F.struct(*columns).alias("x"))
+    bands = F.explode(F.sequence(size_band(F.col("least")), size_band(F.col("most")))).alias("band")
+    other = able.select("key", bands, "shares", F.struct(*columns).alias("y"))
+    other = other.select("key", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "y")
     fits = "x.part != y.part and y.size between x.least and x.most and x.size between y.least and y.most"
     if once:
         fits += " and key = array_min(array_intersect(x.keys, y.keys))"
-    pairs = one.join(other, "key").where(fits if towards else f"x.id < y.id and {fits}")
+    pairs = one.join(other, ["key", "band", "share"]).where(fits if towards else f"x.id < y.id and {fits}")
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 

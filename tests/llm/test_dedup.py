@@ -94,3 +94,14 @@ def test_near_duplicates_with_unlike_sketches_are_linked(spark):
         longer.append(min((f"w{i}x{j}" for j in range(200)), key=lambda w: shingle_set(" ".join([*longer[-4:], w]))[0]))
     docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(longer))], "doc_id long, text string")
     assert {r.component_id for r in near_dedup.near_duplicates(spark, docs).collect()} == {1}
+
+
+def test_comparisons_of_a_long_list_are_spread_and_complete(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHARE", 20)
+    sizes = spark.range(1, 121).selectExpr("id doc_id", "id n_shingles")
+    lists = near_dedup.partner_sizes(sizes).selectExpr("7L key", "id", "id part", "size", "least", "most")
+    pairs = near_dedup.apart_pairs(lists)
+    expected = {(a, b) for a in range(1, 121) for b in range(a + 1, 121) if 4 * a >= 3 * b}
+    assert {(p.a, p.b) for p in pairs.collect()} == expected
+    keys = re.findall(r"Join \[(.*?)\], \[", pairs._jdf.queryExecution().executedPlan().toString())
+    assert any("band" in key and "share" in key for key in keys)
