@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, secret_scan, sharding
+from tagtide.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, secret_scan, sharding, vector_search
 
 SHARDS = 24
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -86,3 +86,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, components taken in steps of 1 / 64."""
+    rows = _table(spark, tables_dir, "embeddings")
+    return vector_search.top_inner_products(rows, F.col("vec_id") % 20 == 0, k=20, scale=64)
