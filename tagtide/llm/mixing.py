@@ -67,8 +67,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, rates: DataFrame, seed: in
     path = scratch_path(spark, "mixing-rates")
     _with_distribution(rates).select(F.struct("source", "parts", "cdf").alias("_rate")).write.parquet(path)
     table = spark.read.parquet(path)
-    own = docs.withColumn("_own", F.xxhash64("doc_id", "text"))
-    joined = own.join(table, own.source.eqNullSafe(table["_rate.source"]))
+    # The document's own columns stay in a struct, so none can clash with those added here.
+    own = docs.select(F.struct("*").alias("_doc"), F.xxhash64("doc_id", "text").alias("_own"))
+    joined = own.join(table, F.col("_doc.source").eqNullSafe(F.col("_rate.source")))
 
     def draw(part: Column) -> Column:
         bits = F.xxhash64("_own", F.lit(seed), part).bitwiseAND(F.lit((1 << 53) - 1))
@@ -78,8 +79,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, rates: DataFrame, seed: in
     draws = F.transform(F.sequence(F.lit(1), F.col("_rate.parts")), draw)
     times = F.aggregate(draws, F.lit(0), lambda total, n: total + n)
     copies = F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))
-    repeated = joined.select(*docs.columns, "_own", copies.alias("_copy"))
+    repeated = joined.select("_doc", "_own", copies.alias("_copy"))
     repeated = repeated.withColumn("_place", F.xxhash64("_own", F.lit(seed + 1), "_copy"))
     shuffled = repeated.repartition("_place").sortWithinPartitions("_place")
-    names = [name for name in docs.columns if name != copy_column]
+    names = [F.col("_doc").getField(name).alias(name) for name in docs.columns if name != copy_column]
     return shuffled.select(*names, *([F.col("_copy").alias(copy_column)] if copy_column else []))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import ast
 import operator
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 _TOKEN = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
@@ -82,9 +82,17 @@ def _value(node: ast.expr, functions: Mapping[str, Callable]) -> Value:
             return _folded([inner(left), inner(right)], _COMPARE[type(op)])
         case ast.BoolOp(op=op, values=values):
             parts, stop = [inner(value) for value in values], isinstance(op, ast.Or)
+
+            def decide(values: Iterator) -> object:
+                """The first value that settles the matter, or else the last one."""
+                for value in values:
+                    if bool(value) == stop:
+                        break
+                return value
+
             if all(isinstance(part, _Constant) for part in parts):
-                return _Constant((any if stop else all)(part.value for part in parts))
-            return lambda scope: (any if stop else all)(part(scope) for part in parts)
+                return _Constant(decide(part.value for part in parts))
+            return lambda scope: decide(part(scope) for part in parts)
         case ast.Call(func=ast.Name(id=name), args=args, keywords=[]) if name in functions:
             return _folded([inner(arg) for arg in args], functions[name])
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")

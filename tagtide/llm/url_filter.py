@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from tagtide.session import scratch_path
 
 
+#: Top-level domains that a list may name for captures to be held against those alone; there are fewer in use.
+MOST_TOPS = 5_000
+
+
 def host_of(url: Column) -> Column:
     """The host in lower case, without user, port and final dot; empty if the URL has none."""
-    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+?)\.?(?:[:/?#]|$)", 1))
+    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+?)\.?(?:[:/?#]|$)", 1))
 
 
 def domains_of(host: Column) -> Column:
-    """The host and its parent domains."""
+    """The host and its parent domains; an address has none."""
     labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    return F.when(host.rlike(r"^\[|^[0-9]+(\.[0-9]+){3}$"), F.array(host)).otherwise(domains)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -53,6 +58,11 @@ def judge_captures(spark: SparkSession, captures: DataFrame, entries: DataFrame)
     active = (F.col("fetched_at") >= F.col("valid_from")) & (
         F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until"))
     )
+    # Nearly every capture lies below one of a few top-level domains, so these rows meet only those that are listed.
+    is_top = ~F.col("domain").contains(".")
+    listed_tops = [row["domain"] for row in intervals.where(is_top).select("domain").distinct().limit(MOST_TOPS).collect()]
+    if len(listed_tops) < MOST_TOPS:
+        asked = asked.where(~is_top | F.col("domain").isin(listed_tops))
     hits = asked.join(intervals, "domain").where(active)
     likeliest = F.max(F.struct(F.length("domain").alias("length"), "domain", F.col("valid_from").alias("since")))
     hits = hits.groupBy("page_id", "url", "fetched_at").agg(likeliest.alias("hit"))

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.llm import chat, url_filter
 from tagtide.llm.template import TemplateError, compile_template
+from tagtide.llm.url_filter import domains_of, host_of, judge_captures
 
 
 def test_templates_render_and_mark_generated_text():
@@ -59,3 +63,26 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     assert sorted((r.page_id, r.domain or "", r.blocked) for r in found.collect()) == sorted(
         (page, domain or "", domain is not None) for page, _, _, domain in captures
     )
+
+
+def test_or_and_and_give_the_deciding_value():
+    render = compile_template("{{ a or 'x' }}{{ b and 'y' }}{{ '' or 'z' }}{{ a and 'n' }}", {})
+    assert render({"a": "", "b": "c"})[0] == "xyz"
+    assert render({"a": "q", "b": ""})[0] == "qzn"
+
+
+def test_addresses_have_no_parent_domains(spark):
+    hosts = {"http://[2001:db8::1]:80/x": ["[2001:db8::1]"], "http://1.2.3.4/": ["1.2.3.4"], "http://a.b.C./": ["a.b.c", "b.c", "c"]}
+    rows = spark.createDataFrame([(url,) for url in hosts], "url string")
+    found = rows.select("url", domains_of(host_of(F.col("url"))).alias("domains"))
+    assert dict(map(tuple, found.collect())) == hosts
+
+
+def test_listed_top_level_domains_block(spark):
+    """Made-up captures; the top-level domain ``zip`` is listed as a whole."""
+    day = dt.datetime(2024, 1, 2)
+    captures = spark.createDataFrame([(1, "http://a.zip/", day), (2, "http://a.com/", day)], "page_id long, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("zip", True, dt.datetime(2024, 1, 1))], "domain string, listed boolean, entered_at timestamp")
+    found = judge_captures(spark, captures, entries)
+    assert {row["page_id"]: row["domain"] for row in found.collect()} == {1: "zip", 2: None}
+    assert judge_captures(spark, captures.limit(0), entries.limit(0)).count() == 0
