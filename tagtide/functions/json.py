@@ -5,7 +5,8 @@ A strict parse tells whether the text is one whole JSON object;
 told apart from a missing key); and ``from_json`` with a narrow schema
 extracts the few fields the jobs use.  ``from_json`` is permissive per field:
 a field of the wrong JSON type becomes null without nulling its neighbours,
-and a string field given a number keeps the number's JSON text.
+and a string field given a number keeps the number, as the JSON reader writes it.
+``message_fields`` keeps numbers exactly as they are in the payload.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ POST_FIELDS_DDL = (
 # The wire message exchanged through the topic.
 MESSAGE_DDL = "timestamp string, hashtags array<string>"
 
+# The pieces of a JSON text: strings, numbers and what lies between them.
+_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+# A number with a fraction or an exponent, or a negative zero; the JSON reader writes such numbers in its own way.
+_REWRITTEN_NUMBER = r"[\[,:\s](-?[0-9]+[.eE]|-0)"
+
 # An optionally signed decimal integer with surrounding white space.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -84,6 +90,14 @@ def tag_texts(raw_entries: Column) -> Column:
     return F.transform(raw_entries, lambda e: F.from_json(e, "text string").getField("text"))
 
 
+def message_fields(text: str | Column) -> Column:
+    """Struct of a message's fields as text, from one JSON object; numbers stay as they are written."""
+    text = _col(text)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0))
+    quoted = F.transform(pieces, lambda p: F.when(p.rlike("^[-0-9]"), F.concat(F.lit('"'), p, F.lit('"'))).otherwise(p))
+    return F.from_json(F.when(text.rlike(_REWRITTEN_NUMBER), F.array_join(quoted, "")).otherwise(text), MESSAGE_DDL)
+
+
 def message_payload_text(value: str | Column) -> Column:
     """Payload bytes as text, or null when null, empty or not valid UTF-8."""
     value = _col(value)
@@ -100,7 +114,7 @@ def decode_message(value: str | Column) -> Column:
     numbers keep their JSON text; null elements are kept.
     """
     text = message_payload_text(value)
-    parsed = F.when(top_level_keys(text).isNotNull(), F.from_json(text, MESSAGE_DDL))
+    parsed = F.when(top_level_keys(text).isNotNull(), message_fields(text))
     return F.struct(
         integer_text_to_long(parsed.getField("timestamp")).alias("timestamp"),
         parsed.getField("hashtags").alias("hashtags"),

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.json import (
-    MESSAGE_DDL,
     decode_message,
     encode_message,
     has_key,
     integer_text_to_long,
+    message_fields,
     message_payload_text,
     top_level_keys,
 )
@@ -35,7 +35,7 @@ def decode_payload(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def parse_messages(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``record`` struct parsed permissively from the JSON text (nulls for anything but one JSON object)."""
-    record = F.when(top_level_keys("value").isNotNull(), F.from_json("value", MESSAGE_DDL))
+    record = F.when(top_level_keys("value").isNotNull(), message_fields("value"))
     return df.select(*keep, record.alias("record"))
 
 

@@ -1,10 +1,8 @@
 """Keep the trend store current while records arrive, many of them late.
 
-Each day's arrivals are counted once and the counts are kept, one folder per
-window and arrival day.  A day's run then ranks only the windows that its
-arrivals touch, from the kept counts of all days, and replaces those windows
-in the store.  Running a day again writes the same folders with the same
-counts, so it changes nothing.
+Each day's arrivals are counted once and added to the kept totals of the
+windows that they touch.  Only those windows are ranked again and replaced in the
+store.  Running a day again gives the same totals, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -17,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.time import DAY_MS, utc_date
 from tagtide.operators.mentions import rank_within, windowed_counts
+from tagtide.plans.totals import read_totals, revise_totals, window_runs
 from tagtide.sinks.trend_store import replace_folders
 from tagtide.sources.tables import read_or_empty
 
-COUNTS_DDL = "hashtag string, mentions bigint, window_start_ms bigint, arrival_day date"
+EPOCH = dt.date(1970, 1, 1)
 STORE_DDL = "hashtag string, mentions bigint, rank bigint, revisions bigint, last_arrival_day date, window_start_ms bigint"
 
 
@@ -44,26 +43,17 @@ def add_arrivals(
     """Bring the store under ``root`` up to date with the records that arrived on ``day``.
 
     ``revisions`` counts the arrival days that brought a window mentions, and
-    ``last_arrival_day`` is the latest of them.  The touched windows are read
-    to the driver: their number is bounded by the period, not by the records.
+    ``last_arrival_day`` is the latest of them.
     """
-    counts_path = os.path.join(root, "counts")
-    counted = windowed_counts(arrivals, duration_ms).select("hashtag", "mentions", "window_start_ms")
-    replace_folders(counted.withColumn("arrival_day", F.lit(day)), counts_path, "window_start_ms", "arrival_day")
-
-    counts = read_or_empty(spark, counts_path, COUNTS_DDL)
-    of_day = counts.where(F.col("arrival_day") == F.lit(day)).select("window_start_ms").distinct()
-    touched = [row["window_start_ms"] for row in of_day.collect()]
+    counted = windowed_counts(arrivals, duration_ms)
+    touched = revise_totals(spark, counted, root, run=(day - EPOCH).days)
     if not touched:
         return
-    # Both columns are folders, so this reads the touched windows only.
-    touched_counts = counts.where(F.col("window_start_ms").isin(touched))
-    totals = touched_counts.groupBy("window_start_ms", "hashtag").agg(F.sum("mentions").alias("mentions"))
-    days = touched_counts.groupBy("window_start_ms").agg(
-        F.countDistinct("arrival_day").alias("revisions"), F.max("arrival_day").alias("last_arrival_day")
-    )
-    ranked = rank_within(totals, k, ["window_start_ms"]).join(days, "window_start_ms")
-    replace_folders(ranked, os.path.join(root, "store"), "window_start_ms")
+    totals = f"{root}/totals"
+    last_day = F.date_from_unix_date(F.max("run").cast("int")).alias("last_arrival_day")
+    days = window_runs(spark, totals, touched).groupBy("window_start_ms").agg(F.count("run").alias("revisions"), last_day)
+    ranked = rank_within(read_totals(spark, totals, touched), k, ["window_start_ms"])
+    replace_folders(ranked.join(days, "window_start_ms"), os.path.join(root, "store"), "window_start_ms")
 
 
 def replay_arrivals(spark: SparkSession, log: DataFrame, root: str, duration_ms: int = DAY_MS, k: int = 10) -> DataFrame:

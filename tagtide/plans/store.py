@@ -9,6 +9,7 @@ from tagtide.functions.time import DAY_MS
 from tagtide.operators.analytics import daily_documents
 from tagtide.operators.joins import join_small
 from tagtide.operators.mentions import trends
+from tagtide.session import scratch_path
 from tagtide.sinks.trend_store import TREND_COLUMNS, read_store, replace_windows, tombstones
 
 
@@ -44,7 +45,10 @@ def recompute_into_store(
     period, not the data) are read before the write, so the store is never
     read and overwritten by the same job.
     """
-    fresh = trends_since(records, from_ms, duration_ms, k)
+    # Written once and read back, so that the archive is aggregated once.
+    path = scratch_path(spark, "fresh-trends")
+    trends_since(records, from_ms, duration_ms, k).write.parquet(path)
+    fresh = read_store(spark, path)
     stored = read_store(spark, store_path).where(F.col("window_end_ms") > from_ms)
     stale = stored.select("window_start_ms", "window_end_ms").distinct().join(
         fresh.select("window_start_ms").distinct(), "window_start_ms", "left_anti"

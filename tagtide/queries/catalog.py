@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.queries import analytics, graphs, ingest, store, streams, trends
+from tagtide.queries import analytics, audiences, graphs, ingest, store, streams, trends
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,4 +83,11 @@ JOBS: dict[str, Job] = {
     "refresh_trends_with_late_data": store.refresh_trends_with_late_data,
     "repair_archive_timestamps": ingest.repair_archive_timestamps,
     "stream_topic_to_encoded_archive": ingest.stream_topic_to_encoded_archive,
+    "honour_withdrawals": streams.honour_withdrawals,
+    "service_as_deployed": streams.service_as_deployed,
+    "trending_now": trends.trending_now,
+    "trend_settling_time": trends.trend_settling_time,
+    "trend_reach_any_range": audiences.trend_reach_any_range,
+    "shared_audiences": audiences.shared_audiences,
+    "frequent_hashtag_sets": graphs.frequent_hashtag_sets,
 }

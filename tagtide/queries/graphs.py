@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import forecast, graph
+from tagtide.operators.rankings import frequent_tag_sets
 from tagtide.queries.analytics import SERVICE_FIRST_DAY, SERVICE_LAST_DAY
-from tagtide.sources.tables import read_archive_records
+from tagtide.sources.tables import read_archive_records, read_arrival_log
 
 MIN_RECORDS = 5
 
@@ -29,3 +30,8 @@ def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day forecast for the hundred leading tags, from the service period's history."""
     return forecast.forecast_next_day(read_archive_records(spark, tables_dir), SERVICE_FIRST_DAY, SERVICE_LAST_DAY)
+
+
+def frequent_hashtag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more tags that at least three records, and one in 5,000, hold together."""
+    return frequent_tag_sets(read_arrival_log(spark, tables_dir))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.functions.time import DAY_MS
 from tagtide.plans import arrivals, service, store
 from tagtide.session import scratch_path
-from tagtide.sinks.documents import upsert_documents
+from tagtide.sinks.documents import DOCUMENT_DDL, upsert_documents
 from tagtide.sinks.trend_store import read_store, replace_windows, seed_store
 from tagtide.sources.tables import read_archive_records, read_arrival_log, read_feed_lines, read_stored_trends
 
 RECOMPUTE_FROM_MS = 1_705_276_800_000  # 2024-01-15 00:00 UTC
-DOCUMENT_DDL = "window_end_ms bigint, trends array<struct<hashtag:string,mentions:bigint,rank:bigint>>, _id bigint"
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> str:

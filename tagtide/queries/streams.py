@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.json import MESSAGE_DDL
 from tagtide.functions.time import DAY_MS, HOUR_MS
+from tagtide.plans.apps import run_service
 from tagtide.session import scratch_path
 from tagtide.sinks.trend_store import read_store
 from tagtide.sources.tables import read_or_empty
 from tagtide.streaming import ingest
 from tagtide.streaming import trends as st
-from tagtide.streaming.runner import table_stream
+from tagtide.streaming.runner import await_all, table_stream
+from tagtide.streaming.withdrawals import read_post_archive, start_post_archive
 
 TOPIC = "tweets"
 
@@ -63,6 +65,19 @@ def topic_to_trend_store_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return read_store(spark, store)
 
 
+def honour_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep an archive of the feed's posts from which withdrawn ones are erased; return its rows."""
+    root = scratch_path(spark, "post-archive")
+    await_all([start_post_archive(table_stream(spark, tables_dir, "feed_lines.parquet"), root)])
+    return read_post_archive(spark, root)
+
+
+def service_as_deployed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer, consumer and trend programs in a row, over the feed's files; return the trend documents."""
+    root = scratch_path(spark, "service")
+    return run_service(spark, table_stream(spark, tables_dir, "feed_lines.parquet"), root)
+
+
 def stream_late_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Records a streaming 10-minute trend job dropped as late, over archive files landing in order.
 

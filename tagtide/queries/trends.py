@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.time import DAY_MS, HOUR_MS, WEEK_MS
 from tagtide.operators import mentions as m
-from tagtide.sources.tables import read_archive_records
+from tagtide.operators.rankings import fading_trends, hourly_weights, settling_times
+from tagtide.sources.tables import read_archive_records, read_arrival_log
+
+HALF_LIFE_MS = 6 * HOUR_MS
+#: The first and the last full hour to rank: 2024-01-01 01:00 to 2024-01-31 00:00 UTC.
+TRENDING_HOURS_MS = (1_704_070_800_000, 1_706_659_200_000)
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +56,14 @@ def top_trends_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten tags of each seven-day window (weeks start on Thursday, as epoch 0 did)."""
     return m.trends(_archive(spark, tables_dir), WEEK_MS, 10)
+
+
+def trending_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top ten of every hour of the service period, by mentions whose weight halves every six hours."""
+    weights = hourly_weights(read_archive_records(spark, tables_dir), HALF_LIFE_MS, *TRENDING_HOURS_MS)
+    return fading_trends(weights, HALF_LIFE_MS, *TRENDING_HOURS_MS, k=10)
+
+
+def trend_settling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how often its top ten changed while records arrived, and when for the last time."""
+    return settling_times(read_arrival_log(spark, tables_dir), k=10)

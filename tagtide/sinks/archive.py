@@ -27,6 +27,8 @@ def write_archive(records: DataFrame, path: str, fmt: str = "parquet", mode: str
     """Append records to the archive, one folder per ``dt``, sorted by time within files."""
     (
         records.select("timestamp", "hashtags", "dt")
+        # The hint gives each day few files, and splits a day that holds much of the data.
+        .hint("rebalance", F.col("dt"))
         .sortWithinPartitions("dt", "timestamp")
         .write.mode(mode)
         .format(fmt)

@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Trend documents: one for each window, keyed by its start.
+DOCUMENT_DDL = "window_end_ms bigint, trends array<struct<hashtag:string,mentions:bigint,rank:bigint>>, _id bigint"
+
 
 def append_documents(records: DataFrame, target: str, fmt: str = "json", **options: str) -> None:
     """Append every row as one document.

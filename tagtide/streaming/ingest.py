@@ -76,16 +76,24 @@ def fan_out(
     archive_format: str = "parquet",
     documents_format: str = "json",
     documents_options: dict[str, str] | None = None,
+    encoded_archive: bool = False,
 ) -> list[StreamingQuery]:
     """Start the archive and document sinks as separate queries over one decoded stream.
 
+    With ``encoded_archive``, the archive is kept in the legacy layout.
+
     ``documents_format="mongodb"`` writes to the server and collection named in
     ``documents_options``; file formats write under ``root/documents``.
     """
     archive, documents = os.path.join(root, "archive"), os.path.join(root, "documents")
     checkpoints = os.path.join(root, "_checkpoints")
+    archive_checkpoint = os.path.join(checkpoints, "archive")
+    if encoded_archive:
+        archive_query = start_encoded_archive_sink(records, archive, archive_checkpoint, available_now, interval)
+    else:
+        archive_query = start_archive_sink(records, archive, archive_checkpoint, available_now, archive_format, interval)
     return [
-        start_archive_sink(records, archive, os.path.join(checkpoints, "archive"), available_now, archive_format, interval),
+        archive_query,
         start_documents_sink(
             records, documents, os.path.join(checkpoints, "documents"), documents_format, available_now, interval,
             **(documents_options or {}),
