@@ -1,20 +1,19 @@
 """Near-duplicate texts by bottom-k sketches of their five-word shingles.
 
-Every text's distinct shingles are hashed by one hash function, and the
-smallest values are its sketch.  Inverted lists of retained values find texts
-that overlap, the sketch of a pair's union estimates their similarity, and
-pairs that may reach the threshold are confirmed on their full sets.
-
-A passage that thousands of texts share puts its values into all their
-sketches.  The lists are therefore kept for groups of up to three retained
-values: texts with a Jaccard similarity of 0.75 share such a group with a
-probability of over 0.999999, and texts with one passage in common seldom do.
-Very short texts have too few groups for that and are listed by each shingle too.
-Texts with equal sets count as one.  Within a list, each text is first held
-against the most central one only; after that, only texts that are still in
-different components are compared, so that thousands of near copies cost a
-few comparisons each and no link between listed texts of different components
-is left out, save for the share of pairs given at ``LEAST_ESTIMATE``.
+Every text's distinct shingles are hashed by one hash function, and the smallest
+values are retained.  Inverted lists of retained values find texts that
+overlap, the sketch of a pair's union estimates their similarity, and pairs that may
+reach the threshold are confirmed on their full sets.
+
+A text is listed by its rarest retained values only, as many as it takes for
+similar texts to have one of them in common.  Values that no other text has come first and need no
+list, so a text with enough words of its own is in none, and a passage that
+thousands of texts share makes no long list.  Texts with equal sets count as one.
+Within a list, each text is first held against the most central one only.  After
+that, only texts that are still in different components are compared, so that
+thousands of near copies cost a few comparisons each and no link between listed
+texts of different components is left out, save for the shares of pairs given at
+``SPREAD`` and ``LEAST_ESTIMATE``.
 
 A text of one to four words has its word sequence as its only shingle.  Null
 texts and texts without words have none and stay alone.
@@ -36,41 +35,47 @@ from tagtide.operators.components import components_of
 from tagtide.session import scratch_path
 
 SIMILAR_PERCENT = 75
-#: Smallest shingle hashes from which the lists' groups are taken, and how many of them estimate similarity.
-RETAINED, SKETCH = 192, 64
-GROUPS, GROUP_SIZE = 30, 3
-#: Texts of up to so many shingles are listed by each of them too.
-FEW = 5
+#: Smallest shingle hashes from which the lists are made, and how many of them estimate similarity.
+RETAINED, SKETCH = 128, 64
+#: If a text has more shingles than are retained, the share that similar texts have in common varies by chance.  So
+#: many standard deviations are allowed for, which fewer than one pair in a million exceeds.
+SPREAD = 5
 #: Pairs estimated below this share are dropped: with a similarity of 0.75, fewer than one in ten thousand million.
 LEAST_ESTIMATE = 0.375
-#: Lists longer than this are long, and shingles that more texts hold are common.
-CROWDED = 32
 #: The comparisons of a list are dealt out in shares of about so many texts, each held against the whole list.
 SHARE = 4096
 #: So many texts of a list are its most central ones.
 CENTRAL = 16
 
 
-def list_keys(shingles: np.ndarray) -> list[int]:
-    """One key for each group of retained values: its up to three smallest, hashed together.
+def prefix_length(size: Column, retained: Column) -> Column:
+    """By how many of its rarest ``retained`` values a text of ``size`` shingles is listed.
 
-    A set of up to ``FEW`` values also has a key for each value.
+    Two sets that share m values each, ranked in one order, have one in common among the first
+    n - m + 1 of n.  Similar texts share three quarters of their values, or a little less by chance
+    if not all of them are retained in both.
     """
-    retained = shingles[:RETAINED]
-    group = retained % np.uint64(GROUPS)
-    order = np.argsort(group, kind="stable")
-    ranked, group = retained[order], group[order]
-    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else []
-    ends = np.r_[starts[1:], len(group)] if len(group) else []
-    data = ranked.tobytes()
-    spans = {(s, min(e, s + GROUP_SIZE)) for s, e in zip(starts, ends)}
-    if len(shingles) <= FEW:
-        spans |= {(i, i + 1) for i in range(len(shingles))}
-    return [xxhash.xxh3_64_intdigest(data[8 * s : 8 * e]) - (1 << 63) for s, e in spans]
+    share = SIMILAR_PERCENT / 100
+    chance = F.when(size * 100 > retained * SIMILAR_PERCENT, SPREAD * F.sqrt(retained * share * (1 - share))).otherwise(0)
+    return retained - F.ceil(retained * share - chance - 1e-9) + 1
+
+
+def rarest_lists(texts: DataFrame, needed: Column) -> DataFrame:
+    """``key, id, place``: the texts listed by each value, and how many of their values are as rare or rarer.
+
+    ``texts`` has ``doc_id, values``, and ``needed`` is their prefix length.
+    """
+    held = texts.select(F.explode("values").alias("key"), F.col("doc_id").alias("id"), F.size("values").alias("n"), needed.alias("needed"))
+    lengths = held.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    # Values of one text alone come before all others.
+    of_text = Window.partitionBy("id")
+    place = F.col("n") - F.count(F.lit(1)).over(of_text) + F.row_number().over(of_text.orderBy("length", "key"))
+    listed = held.join(lengths, "key").select("key", "id", "needed", place.alias("place"))
+    return listed.where("place <= needed").select("key", "id", "place")
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, sketch, keys`` of each document."""
+    """``doc_id, n_shingles, set_hash, retained`` of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -79,13 +84,12 @@ def sketches(docs: DataFrame) -> DataFrame:
                 batch.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                pa.array([list_keys(s) for s in sets], pa.list_(pa.int64())),
+                pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     schema = T.StructType([docs.schema["doc_id"]]).add("n_shingles", "long").add("set_hash", "binary")
-    schema = schema.add("sketch", T.ArrayType(T.LongType())).add("keys", T.ArrayType(T.LongType()))
+    schema = schema.add("retained", T.ArrayType(T.LongType()))
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
@@ -119,28 +123,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(one, "a").join(other, "b").where(linked).select("a", "b")
 
 
-def rare_lists(sets: DataFrame) -> DataFrame:
-    """``key, length, id``: the texts that hold each shingle, for shingles that at most ``CROWDED`` of ``sets`` hold."""
-    shingles = sets.select(F.explode("shingles").alias("key"), F.col("doc_id").alias("id"))
-    lengths = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") <= CROWDED)
-    return shingles.join(lengths, "key")
-
-
-def partner_sizes(sizes: DataFrame, unshared: DataFrame | None = None) -> DataFrame:
-    """``id, size, least, most``: how many shingles a text linked with this one can have.
-
-    Of a text's n shingles, s = n - ``unshared`` at most are in the partner
-    too.  With a partner of m shingles, s / (n + m - s) must reach the
-    threshold t, so m is at most s * (1 + 1 / t) - n.
-    """
-    if unshared is None:
-        counted, shared = sizes, F.col("n_shingles")
-    else:
-        counted, shared = sizes.join(unshared, "doc_id", "left"), F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
+def partner_sizes(sizes: DataFrame) -> DataFrame:
+    """``id, size, least, most``: how many shingles a text linked with this one can have."""
     size = F.col("n_shingles")
-    most = F.floor(shared * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT + F.lit(1e-6)) - size
-    least = F.ceil(size * SIMILAR_PERCENT / 100)
-    return counted.select(F.col("doc_id").alias("id"), size.alias("size"), least.alias("least"), most.alias("most"))
+    least, most = F.ceil(size * SIMILAR_PERCENT / 100), F.floor(size * 100 / SIMILAR_PERCENT)
+    return sizes.select(F.col("doc_id").alias("id"), size.alias("size"), least.alias("least"), most.alias("most"))
 
 
 def size_band(size: Column) -> Column:
@@ -148,12 +135,12 @@ def size_band(size: Column) -> Column:
     return F.floor(F.log(size) / F.log(F.lit(4 / 3)))
 
 
-def apart_pairs(lists: DataFrame, towards: DataFrame | None = None, once: bool = False) -> DataFrame:
+def apart_pairs(lists: DataFrame, towards: DataFrame | None = None, ranked: bool = False) -> DataFrame:
     """``a, b``: texts of one list that are in different components and whose sizes allow a link.
 
-    With ``towards`` (``key, id``), only pairs with one of its texts.  With
-    ``once``, for texts that are in few lists each, a pair comes from the first
-    list that holds both texts, and not from each such list.
+    With ``towards`` (``key, id``), only pairs with one of its texts.  If ``ranked``, the lists are made
+    from full sets and have each value's ``place``.  Where two texts have their first value in common, they
+    can share that one and those after it only; pairs for which that is too little are left out.
 
     Texts meet only those in the bands of sizes that allow a link, and the
     comparisons of a long list are dealt out over several shares.
@@ -161,10 +148,7 @@ def apart_pairs(lists: DataFrame, towards: DataFrame | None = None, once: bool =
     shares = F.ceil(F.count(F.lit(1)) / SHARE).alias("shares")
     bounds = lists.groupBy("key").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), shares)
     able = lists.join(bounds, "key").where("most >= smallest and least <= largest")
-    columns = ["id", "part", "size", "least", "most"]
-    if once:
-        able = able.join(able.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
-        columns.append("keys")
+    columns = ["id", "part", "size", "least", "most", *(["place"] if ranked else [])]
     first = able.join(towards, ["key", "id"], "left_semi") if towards else able
     share = F.pmod(F.xxhash64("id"), F.col("shares")).alias("share")
     one = first.select("key", size_band(F.col("size")).alias("band"), share, F.struct(*columns).alias("x"))
@@ -172,8 +156,10 @@ def apart_pairs(lists: DataFrame, towards: DataFrame | None = None, once: bool =
     other = able.select("key", bands, "shares", F.struct(*columns).alias("y"))
     other = other.select("key", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "y")
     fits = "x.part != y.part and y.size between x.least and x.most and x.size between y.least and y.most"
-    if once:
-        fits += " and key = array_min(array_intersect(x.keys, y.keys))"
+    if ranked:
+        # Similar sets share this part of their sizes' sum: with a threshold t, t / (1 + t).
+        shared = f"{SIMILAR_PERCENT} * (x.size + y.size) <= {100 + SIMILAR_PERCENT} *"
+        fits += f" and {shared} (least(x.size - x.place, y.size - y.place) + 1)"
     pairs = one.join(other, ["key", "band", "share"]).where(fits if towards else f"x.id < y.id and {fits}")
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
@@ -192,10 +178,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = written(every.select("doc_id", "n_shingles", "set_hash").join(groups, "set_hash", "left").drop("set_hash"), "members")
     own = every.join(members.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
 
-    listed = own.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    lengths = listed.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    lists = written(listed.join(lengths, "key"), "lists")
-    sizes = own.select(F.col("doc_id"), "n_shingles", "sketch")
+    lists = written(rarest_lists(own.withColumnRenamed("retained", "values"), prefix_length(F.col("n_shingles"), F.size("values"))), "prefixes")
+    lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    lists = written(lists.join(lengths, "key"), "lists")
+    sizes = own.select(F.col("doc_id"), "n_shingles", F.slice("retained", 1, SKETCH).alias("sketch"))
     sizes = written(sizes.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "listed")
     texts = docs.select("doc_id", "text").join(sizes.select("doc_id"), "doc_id", "left_semi")
     sets = written(shingle_sets(texts), "sets")
@@ -221,32 +207,30 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = written(confirmed(best.select("best.a", "b"), sets), "first-links")
     parts = components_of(spark, links)
 
-    # What is left: pairs of one list in different components.  Short lists come first, since texts that share a
-    # rare passage are the likeliest to be linked.  In long lists, all are held against the most central texts.
-    # Texts still apart then are paired by each rare shingle they share; those without one must be alike in their
-    # common shingles alone, which few can be.
-    long_lists = lists.where(F.col("length") > CROWDED)
-    crowd = long_lists.select(F.col("id").alias("doc_id")).distinct()
-    rare = written(rare_lists(sets.join(crowd, "doc_id", "left_semi")), "rare")
-    unshared = rare.groupBy(F.col("id").alias("doc_id")).agg(F.count(F.lit(1)).alias("unshared"))
-    any_size = partner_sizes(sizes)
-    common_only = written(partner_sizes(sizes, unshared), "ranges")
-    for name, chosen, towards, ranges in (
-        ("short", lists.where(F.col("length") <= CROWDED), None, any_size),
-        ("central", long_lists, central, common_only),
-        ("rare", rare.where("length > 1"), None, any_size),
-        ("long", long_lists, None, common_only),
-    ):
-        placed = chosen.join(parts.withColumnRenamed("node", "id"), "id", "left")
-        placed = written(placed.select("key", "id", F.coalesce("component", "id").alias("part")), f"{name}-lists")
+    ranges = partner_sizes(sizes)
+
+    def unsettled(some: DataFrame, name: str) -> DataFrame:
+        """Of the lists whose texts are in different components: ``key, id, place, part``."""
+        placed = some.join(parts.withColumnRenamed("node", "id"), "id", "left")
+        placed = written(placed.select("key", "id", "place", F.coalesce("component", "id").alias("part")), name)
         mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        unsettled = placed.join(mixed.select("key"), "key")
-        apart = written(apart_pairs(unsettled.join(ranges, "id"), towards, once=name in ("short", "long")), f"{name}-apart")
-        more = written(confirmed(promising(apart), sets), f"{name}-links")
+        return placed.join(mixed.select("key"), "key")
+
+    def link(apart: DataFrame, name: str) -> None:
+        nonlocal links, parts
+        more = written(confirmed(promising(written(apart, f"{name}-apart")), sets), f"{name}-links")
         if not more.isEmpty():
             links = links.unionByName(more)
             parts = components_of(spark, links)
 
+    # What is left are pairs of one list in different components.  Most of them are linked through a central text.
+    link(apart_pairs(unsettled(lists, "placed").join(ranges, "id"), central), "central")
+    # The others are listed anew by their full sets, where chance plays no part and fewer values are needed.
+    left = unsettled(lists, "placed-again").select(F.col("id").alias("doc_id")).distinct()
+    full = sets.join(left, "doc_id", "left_semi").withColumnRenamed("shingles", "values")
+    exact = rarest_lists(full, prefix_length(F.lit(0), F.size("values")))
+    link(apart_pairs(unsettled(exact, "exact-lists").join(ranges, "id"), ranked=True), "exact")
+
     found = members.join(parts.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

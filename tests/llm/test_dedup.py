@@ -3,7 +3,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tagtide.llm import exact_dedup, near_dedup
@@ -81,10 +80,16 @@ def test_dropping_near_duplicates_keeps_every_text_of_missing_and_repeated_ids(s
     assert sorted(found) == sorted([one, two, three, four, "", ""])
 
 
-def test_short_texts_that_share_most_shingles_have_a_list_in_common():
-    values = np.array([1, 2, 3, 4], np.uint64) * np.uint64(near_dedup.GROUPS)
-    assert set(near_dedup.list_keys(values)) & set(near_dedup.list_keys(values[1:]))
-    assert all(len(set(keys)) == len(keys) for keys in (near_dedup.list_keys(values[:n]) for n in range(5)))
+def test_similar_sets_have_a_rare_value_in_common(spark):
+    """Sets of every size that are just similar enough; the shared values are common, the others rare."""
+    rows = []
+    for size in range(4, 41):
+        kept = -(-3 * size // 4)
+        rows += [(10 * size, list(range(size))), (10 * size + 1, list(range(size - kept, size)))]
+    texts = spark.createDataFrame(rows, "doc_id long, values array<long>")
+    lists = near_dedup.rarest_lists(texts, near_dedup.prefix_length(F.lit(0), F.size("values"))).collect()
+    listed = {doc_id: {row["key"] for row in lists if row["id"] == doc_id} for doc_id, _ in rows}
+    assert all(listed[10 * size] & listed[10 * size + 1] for size in range(4, 41))
 
 
 def test_near_duplicates_with_unlike_sketches_are_linked(spark):
