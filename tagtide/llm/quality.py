@@ -128,8 +128,9 @@ def quality_report(docs: DataFrame, forest: Forest | None) -> DataFrame:
 def keep_good_documents(docs: DataFrame, forest: Forest | None) -> DataFrame:
     """The documents that pass, with all their columns as they are."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(judge(counts_of(batch.column("text")), forest)[2]))
+    # Only the texts go to Python, and one boolean for each comes back.
+    @F.arrow_udf("boolean")
+    def is_good(texts: pa.Array) -> pa.Array:
+        return pa.array(judge(counts_of(texts), forest)[2])
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(is_good("text"))
