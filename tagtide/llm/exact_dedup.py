@@ -22,11 +22,14 @@ from tagtide.session import scratch_path
 from tagtide.streaming.runner import await_all, with_trigger
 
 #: State lies on disk.  Space isn't set aside ahead of use, as there may be many partitions with little state.
+#: All state stores of an executor share one allowance of memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
 
