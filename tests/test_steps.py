@@ -119,7 +119,7 @@ def test_running_counts_restart_counts_nothing_twice(spark, folder):
 def test_compaction_makes_fewer_files_and_keeps_rows(spark, folder):
     archive = read_archive_records(spark, folder)
     scattered = scratch_path(spark, "scattered")
-    write_archive(archive.repartition(24), scattered)
+    archive.repartition(24).write.partitionBy("dt").parquet(scattered)
     before = glob.glob(os.path.join(_local(scattered), "dt=*", "*.parquet"))
     target = scratch_path(spark, "compacted")
     compacted = compact_archive(spark, read_archive(spark, scattered), target)
