@@ -25,6 +25,9 @@ from tagtide.operators.mentions import (
     windowed_counts,
 )
 
+#: Sketches of frequent tags that one task merges before the last merge.
+SKETCHES_PER_MERGE = 256
+
 
 def _count(name: str):
     return F.count(F.lit(1)).alias(name)
@@ -89,17 +92,20 @@ def approx_distinct_hashtags_per_day(records: DataFrame, rsd: float = 0.01) -> D
 def approx_heavy_hitters(records: DataFrame, phi: float = 0.01, max_items_tracked: int = 100_000) -> DataFrame:
     """Tags holding at least ``phi`` of all mentions, from one frequent-items sketch pass.
 
-    ``approx_top_k`` keeps a bounded frequent-items sketch per partition and
-    merges sketches, so memory is bounded by ``max_items_tracked`` whatever
-    the data size; its count error is a few parts in ``max_items_tracked`` of
-    all mentions.  A tag is reported when its estimate reaches 0.95 phi N,
+    Every task keeps a bounded frequent-items sketch of its mentions.  The
+    sketches of ``SKETCHES_PER_MERGE`` tasks at a time are merged side by
+    side before the last merge, so no task reads those of all others.  The count error is a
+    few parts in ``max_items_tracked`` of all mentions.  A tag is reported when its estimate reaches 0.95 phi N,
     which keeps every tag at phi N and none below 0.9 phi N.
     """
     k = int(1 / (0.9 * phi)) + 2
-    summary = explode_hashtags(records, keep=()).agg(
-        F.expr(f"approx_top_k(hashtag, {k}, {max_items_tracked})").alias("top"),
-        F.count(F.lit(1)).alias("total"),
+    group = F.floor(F.spark_partition_id() / F.lit(SKETCHES_PER_MERGE)).alias("task_group")
+    merged = explode_hashtags(records, keep=()).select("hashtag", group).groupBy("task_group").agg(
+        F.expr(f"approx_top_k_accumulate(hashtag, {max_items_tracked})").alias("frequent"), _count("mentions")
     )
+    summary = merged.agg(
+        F.expr(f"approx_top_k_combine(frequent, {max_items_tracked})").alias("frequent"), F.sum("mentions").alias("total")
+    ).select("total", F.expr(f"approx_top_k_estimate(frequent, {k})").alias("top"))
     items = summary.select("total", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.lit(0.95 * phi) * F.col("total")).select(
         F.col("t.item").alias("hashtag"), F.col("t.count").cast("double").alias("mentions_estimate")

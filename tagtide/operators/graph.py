@@ -21,6 +21,8 @@ from tagtide.operators.mentions import explode_hashtags
 from tagtide.session import checkpoint_root, scratch_path
 
 CHECKPOINT_EVERY = 5
+#: Arcs leaving one tag that may share a task; those of a hub are dealt out over several.
+ARCS_PER_TASK = 1_000_000
 #: Rounds of label propagation before a tag's own label gains weight.
 PATIENCE = 25
 
@@ -59,6 +61,27 @@ def both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
+def deal_arcs(arcs: DataFrame, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Written arcs, hash-partitioned by ``src, part``, and the hubs whose arcs have several parts.
+
+    The checkpoint keeps the partitioning, so a round's join shuffles only
+    the values of the tags.  There are few hubs: at most one for every
+    ``ARCS_PER_TASK`` arcs.
+    """
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(ARCS_PER_TASK)).alias("parts")
+    hubs = _cut(arcs.groupBy("src").agg(parts).where(F.col("parts") > 1), spark)
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).alias("part")
+    dealt = arcs.join(hubs, "src", "left").select(*arcs.columns, part)
+    return _cut(dealt.repartition("src", "part"), spark), hubs
+
+
+def along_arcs(arcs: DataFrame, hubs: DataFrame, values: DataFrame) -> DataFrame:
+    """Every arc with the values of its source tag; a hub's values are copied to each part of its arcs."""
+    values = values.withColumnRenamed("hashtag", "src").join(hubs, "src", "left")
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    return arcs.join(values.select("*", part).drop("parts"), ["src", "part"])
+
+
 def connected_components(spark: SparkSession, records: DataFrame, min_records: int) -> DataFrame:
     """``hashtag, component``: the smallest tag (by code point) of each tag's component.
 
@@ -92,14 +115,8 @@ def pagerank(
     """
     arcs = both_directions(cooccurrence_edges(records, min_records))
     out_weight = _cut(arcs.groupBy("src").agg(F.sum("w").alias("out_w")), spark)
-    # Arcs are hash-partitioned by source once; the checkpoint keeps that
-    # partitioning, so each round's join shuffles only the ranks.
-    arcs = _cut(
-        arcs.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-        .repartition("src"),
-        spark,
-    )
+    shares = arcs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+    arcs, hubs = deal_arcs(shares, spark)
     total_w = out_weight.agg(F.sum("out_w").alias("t"), F.count(F.lit(1)).alias("v")).first()
     if total_w is None or not total_w["v"]:
         return spark.createDataFrame([], "hashtag string, pagerank double")
@@ -114,9 +131,9 @@ def pagerank(
     )
     previous = ranks
     for round_no in range(1, max_rounds + 1):
-        incoming = arcs.join(ranks.withColumnRenamed("hashtag", "src"), "src").groupBy(
-            F.col("dst").alias("hashtag")
-        ).agg(F.sum(F.col("share") * F.col("pagerank")).alias("inflow"))
+        incoming = along_arcs(arcs, hubs, ranks).groupBy(F.col("dst").alias("hashtag")).agg(
+            F.sum(F.col("share") * F.col("pagerank")).alias("inflow")
+        )
         ranks = incoming.select("hashtag", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("pagerank"))
         phase = round_no % CHECKPOINT_EVERY
         if phase == CHECKPOINT_EVERY - 1:
@@ -157,15 +174,13 @@ def topic_clusters(spark: SparkSession, records: DataFrame, min_records: int = 5
     strength = edges.join(na, "a").join(nb, "b").select(
         "a", "b", (F.col("w") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("w")
     )
-    arcs = _cut(both_directions(strength).repartition("src"), spark)
+    arcs, hubs = deal_arcs(both_directions(strength), spark)
     self_weight = arcs.groupBy(F.col("src").alias("hashtag")).agg(F.max("w").alias("self_w"))
     labels = _cut(counts.select(F.col("tag").alias("hashtag"), F.col("tag").alias("cluster")), spark)
     self_weight = _cut(self_weight, spark)
     for round_no in itertools.count():
         own_weight = F.col("self_w") * F.lit(2.0 ** (round_no // PATIENCE))
-        votes = arcs.join(labels.withColumnRenamed("hashtag", "src"), "src").select(
-            F.col("dst").alias("hashtag"), "cluster", "w"
-        )
+        votes = along_arcs(arcs, hubs, labels).select(F.col("dst").alias("hashtag"), "cluster", "w")
         own = labels.join(self_weight, "hashtag").select("hashtag", "cluster", own_weight.alias("w"))
         tally = votes.unionByName(own).groupBy("hashtag", "cluster").agg(F.sum("w").alias("score"))
         best = F.min(F.struct((-F.col("score")).alias("score"), "cluster"))

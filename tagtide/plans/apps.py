@@ -34,7 +34,7 @@ from tagtide.sinks.documents import DOCUMENT_DDL, upsert_documents
 from tagtide.sources.feed import read_landed_lines
 from tagtide.sources.tables import read_or_empty
 from tagtide.sources.topic import read_topic
-from tagtide.streaming.ingest import decoded_topic_stream, fan_out, start_kafka_sink, start_topic_files_sink
+from tagtide.streaming.ingest import decoded_topic_stream, fan_out, start_kafka_sink, start_topic_files_sink, without_resent
 from tagtide.streaming.runner import await_all, with_trigger
 
 
@@ -48,15 +48,19 @@ def run_producer(
     retries: int | None = None,
     logs: bool = True,
     available_now: bool = False,
+    resent_within: str | None = None,
 ) -> list[StreamingQuery]:
     """Stream landed feed files, or a stream of feed lines, to hashtag messages.
 
     Messages go to Kafka when ``brokers`` is given, with a report of every
     micro-batch in ``root/delivery``, else to ``root/topic`` as files.  With ``logs``, the text of every kept-language post is
     appended to ``root/post_log``, and texts and tag lists are printed.  Each output has its own checkpoint
-    under ``root/_checkpoints``.
+    under ``root/_checkpoints``.  With ``resent_within`` (such as ``1 day``), lines that land again
+    within that time pass once.
     """
     lines = read_landed_lines(spark, landing, streaming=True) if isinstance(landing, str) else landing
+    if resent_within:
+        lines = without_resent(lines, resent_within)
     classified = classify_lines(lines)
     messages = encode_records(producer_selection(classified, language))
     checkpoints = os.path.join(root, "_checkpoints")

@@ -90,4 +90,8 @@ JOBS: dict[str, Job] = {
     "trend_reach_any_range": audiences.trend_reach_any_range,
     "shared_audiences": audiences.shared_audiences,
     "frequent_hashtag_sets": graphs.frequent_hashtag_sets,
+    "stream_late_rows_dropped": ingest.stream_late_rows_dropped,
+    "indexed_tag_lookup": ingest.indexed_tag_lookup,
+    "publish_posts_once": streams.publish_posts_once,
+    "stream_hashtag_sessions": streams.stream_hashtag_sessions,
 }

@@ -9,17 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.functions.time import MINUTE_MS
 from tagtide.operators import messages as msg
 from tagtide.operators import posts
+from tagtide.operators.lateness import dropped_as_late
 from tagtide.operators.sampling import sampled_daily_trends
 from tagtide.plans import consumer, legacy, producer
 from tagtide.plans.dedupe import ingest_new_posts
 from tagtide.plans.repair import repair_archive
 from tagtide.session import scratch_path
 from tagtide.sinks.archive import compact_archive as compact
-from tagtide.sinks.archive import read_archive, read_since, write_by_event_day
+from tagtide.sinks.archive import read_archive, read_since, write_archive, write_by_event_day
+from tagtide.sinks.tag_index import index_new_files, read_tagged
 from tagtide.sources.tables import (
     read_archive_records,
+    read_arrival_log,
     read_consumer_offsets,
     read_feed_lines,
     read_legacy_archive,
@@ -34,6 +38,9 @@ SAMPLE_FRACTION = 0.25
 ARCHIVE_FROM_MS = 1_705_276_800_000  # 2024-01-15 00:00 UTC
 #: The service ran from 2024-01-01 up to 2024-01-31, UTC.
 SERVICE_PERIOD_MS = (1_704_067_200_000, 1_706_659_200_000)
+#: The tag and day of the lookup through the tag index.
+LOOKUP_TAG = "vyntrel"
+LOOKUP_PERIOD_MS = (1_704_844_800_000, 1_704_931_200_000)
 
 
 # ------------------------------------------------------------------ producer
@@ -128,6 +135,12 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.late_arrivals(read_topic_snapshot(spark, tables_dir), TOPIC)
 
 
+def stream_late_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received records that ten-minute trends, computed every minute, discard since their window was closed."""
+    log = read_arrival_log(spark, tables_dir)
+    return dropped_as_late(log, duration_ms=10 * MINUTE_MS, delay_ms=5 * MINUTE_MS, interval_ms=MINUTE_MS)
+
+
 def ingest_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition, approximate lateness percentiles."""
     return msg.ingest_lag_percentiles(read_topic_snapshot(spark, tables_dir), TOPIC)
@@ -205,3 +218,12 @@ def post_text_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the producer; return the post texts it logs (every English, non-deleted post)."""
     out = producer.publish_feed(read_feed_lines(spark, tables_dir), scratch_path(spark, "producer"), LANGUAGE)
     return producer.read_post_log(spark, out)
+
+
+def indexed_tag_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived records of one day with a tag, read only from the files that an index names for it."""
+    root = scratch_path(spark, "indexed-archive")
+    archive, index = f"{root}/archive", f"{root}/index"
+    write_archive(read_archive_records(spark, tables_dir), archive)
+    index_new_files(spark, archive, index)
+    return read_tagged(spark, archive, index, LOOKUP_TAG, *LOOKUP_PERIOD_MS).select("timestamp", "hashtags")

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.json import MESSAGE_DDL
-from tagtide.functions.time import DAY_MS, HOUR_MS
+from tagtide.functions.time import DAY_MS, HOUR_MS, MINUTE_MS
 from tagtide.plans.apps import run_service
 from tagtide.session import scratch_path
 from tagtide.sinks.trend_store import read_store
-from tagtide.sources.tables import read_or_empty
 from tagtide.streaming import ingest
 from tagtide.streaming import trends as st
 from tagtide.streaming.runner import await_all, table_stream
+from tagtide.streaming.sessions import read_sessions, start_sessions_sink
 from tagtide.streaming.withdrawals import read_post_archive, start_post_archive
 
 TOPIC = "tweets"
@@ -36,6 +36,13 @@ def stream_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded_messages(spark, topic_path)
 
 
+def publish_posts_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming producer that publishes a line once, however often it lands within a week; returns the messages."""
+    root = scratch_path(spark, "stream-once")
+    topic_path = ingest.stream_feed_to_topic(spark, tables_dir, root, resent_within="7 days")
+    return _decoded_messages(spark, topic_path)
+
+
 def delivery_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch of the streaming producer: status, rows written, error."""
     root = scratch_path(spark, "delivery")
@@ -78,18 +85,9 @@ def service_as_deployed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_service(spark, table_stream(spark, tables_dir, "feed_lines.parquet"), root)
 
 
-def stream_late_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Records a streaming 10-minute trend job dropped as late, over archive files landing in order.
-
-    ``landing_dir`` holds archive Parquet files that land one per
-    micro-batch.  Columns: ``batch_id, timestamp, hashtags``.
-    """
-    root = scratch_path(spark, "late-rows")
-    records = (
-        spark.readStream.schema("timestamp bigint, hashtags array<string>, dt date")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(landing_dir)
-    )
-    _, late = st.late_rows_report(spark, records, root, duration_ms=600_000, delay_ms=300_000, k=10)
-    rows = read_or_empty(spark, late, "timestamp bigint, hashtags array<string>, batch_id int")
-    return rows.select("batch_id", "timestamp", "hashtags")
+def stream_hashtag_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions per tag over the archive stream, each stored once no record can extend it."""
+    root = scratch_path(spark, "stream-sessions")
+    records = table_stream(spark, tables_dir, "archive_records.parquet")
+    await_all([start_sessions_sink(records, root, gap_ms=30 * MINUTE_MS, delay_ms=HOUR_MS)])
+    return read_sessions(spark, root)

@@ -124,6 +124,20 @@ def archive_encoded_topic(spark: SparkSession, tables_dir: str, root: str, topic
 # ------------------------------------------------------------------ producer
 
 
+def without_resent(lines: DataFrame, within: str) -> DataFrame:
+    """Feed lines without those that land again less than ``within`` (such as ``1 day``) after the first.
+
+    State holds one digest for each distinct line and is dropped once the
+    latest ``landed_at`` is ``within`` past it, so its size follows the feed's
+    rate and not its age.  It lies in the checkpoint: a restarted stream still
+    knows what has landed.  Lines older than the watermark are left out too,
+    so ``within`` must cover the time by which files land late.
+    """
+    digest = F.unhex(F.sha2("value", 256))
+    landed = lines.withWatermark("landed_at", within).withColumn("line_digest", digest)
+    return landed.dropDuplicatesWithinWatermark(["line_digest"]).drop("line_digest")
+
+
 def feed_message_stream(lines: DataFrame, language: str = "en") -> DataFrame:
     """Keyless JSON messages for every publishable line of a stream of feed lines."""
     return encode_records(producer_selection(classify_lines(lines), language))
@@ -156,9 +170,16 @@ def start_kafka_sink(
     return with_trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
-def stream_feed_to_topic(spark: SparkSession, tables_dir: str, root: str, language: str = "en") -> str:
-    """Stream landed feed files into the message files under ``root/topic``; returns that path."""
+def stream_feed_to_topic(
+    spark: SparkSession, tables_dir: str, root: str, language: str = "en", resent_within: str | None = None
+) -> str:
+    """Stream landed feed files into the message files under ``root/topic``; returns that path.
+
+    With ``resent_within``, lines that land again within that time are published once.
+    """
     lines = table_stream(spark, tables_dir, "feed_lines.parquet")
+    if resent_within:
+        lines = without_resent(lines, resent_within)
     topic_path = os.path.join(root, "topic")
     q = start_topic_files_sink(feed_message_stream(lines, language), topic_path, os.path.join(root, "_checkpoints", "topic"))
     await_all([q])

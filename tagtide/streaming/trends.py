@@ -20,7 +20,6 @@ from tagtide.functions.tags import mentions_of
 from tagtide.functions.time import is_timed
 from tagtide.operators.mentions import top_trends_per_window
 from tagtide.sinks.trend_store import TREND_COLUMNS, TREND_DDL, replace_windows
-from tagtide.sources.tables import read_or_empty
 from tagtide.streaming.runner import await_all, table_stream, with_trigger
 
 
@@ -134,56 +133,3 @@ def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
     """``hashtag, mentions`` now: counts only grow, so the largest one of a tag is its latest."""
     stored = spark.read.schema("hashtag string, mentions bigint").parquet(path)
     return stored.groupBy("hashtag").agg(F.max("mentions").alias("mentions"))
-
-
-def late_rows(records: DataFrame, duration_ms: int, watermark_ms: int) -> DataFrame:
-    """Tagged rows of one micro-batch whose window had closed under the watermark in force for it."""
-    timed = records.where(is_timed("timestamp") & (F.size(mentions_of("hashtags")) > 0))
-    end = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(duration_ms)) + F.lit(duration_ms)
-    return timed.where(end <= F.lit(watermark_ms))
-
-
-def late_rows_report(
-    spark: SparkSession, records: DataFrame, root: str, duration_ms: int, delay_ms: int, k: int
-) -> tuple[str, str]:
-    """Streaming trends that also keep the records dropped as late.
-
-    Spark's window aggregation drops a micro-batch's rows by the watermark of
-    the batch before it, which comes from the event times before that one.
-    The same rule is applied here: rows of windows closed by then are stored
-    in ``root/late`` with the batch id.  A run ends with a batch without data,
-    so the next run starts from all event times seen, which are kept beside
-    the checkpoint.  A batch repeated after a failure may report its rows
-    twice.  Returns (store path, late-rows path).
-    """
-    store = os.path.join(root, "store")
-    late_path = os.path.join(root, "late")
-    mark_path = os.path.join(root, "_watermark")
-
-    marks = read_or_empty(spark, mark_path, "max_event_ms bigint, batch_id bigint")
-    # Largest event time of all batches so far, and of those before the last one.
-    state: dict[str, int | None] = {}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if not state:  # once per run; a batch that is repeated does not count itself
-            high = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
-            state.update(high=high, before=high)
-        high = state["high"]
-        if state["before"] is not None:
-            late = late_rows(batch, duration_ms, state["before"] - delay_ms)
-            late.write.mode("append").parquet(f"{late_path}/batch_id={batch_id}")
-        state["before"] = high
-        seen = batch.where(is_timed("timestamp")).agg(F.max("timestamp").alias("max_event_ms")).first()["max_event_ms"]
-        if seen is not None and (high is None or seen > high):
-            state["high"] = seen
-            s.createDataFrame([(seen, batch_id)], "max_event_ms bigint, batch_id bigint").write.mode("append").parquet(
-                mark_path
-            )
-
-    watch = records.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoints", "late"))
-    trends_q = start_trend_store_sink(
-        closed_window_counts(records, duration_ms, delay_ms), store, os.path.join(root, "_checkpoints", "trends"), k, by_window=False
-    )
-    await_all([with_trigger(watch).start(), trends_q])
-    return store, late_path

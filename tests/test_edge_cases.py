@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import time
 
 from pyspark.sql import functions as F
 
+from tagtide.operators.lateness import dropped_as_late
 from tagtide.operators.messages import decode_records, quarantine_messages
 from tagtide.operators.posts import feed_messages, parse_feed_lines
 from tagtide.plans.store import trends_since
@@ -144,18 +146,22 @@ def _land_batches(spark, folder, batches):
 
 
 def test_counted_and_late_mentions_add_up_to_all(spark):
-    # Made-up micro-batches, one row each but the last, in minutes.  A row is dropped by the watermark of the batch before.
+    # Made-up event minutes of what arrives for each run of the job; the last run only closes the windows.
     minutes = [[1], [30], [3], [60], [61], [2], [100], [5, 99], [500]]
     root = scratch_path(spark, "late-sum")
     landing = os.path.join(root, "landing")
-    start, duration = 1_704_067_200_000, 600_000
-    split = 6  # a second run goes on from the first one's checkpoint
-    for part in (minutes[:split], minutes[split:]):
-        _land_batches(spark, landing, [[(start + m * 60_000, ["a"]) for m in batch] for batch in part])
-        stream = spark.readStream.schema("timestamp bigint, hashtags array<string>").option("maxFilesPerTrigger", "1")
-        store, late = st.late_rows_report(spark, stream.parquet(landing), root, duration, 300_000, 10)
+    start, duration, delay = 1_704_067_200_000, 600_000, 300_000
+    _land_batches(spark, landing, [[(start + m * 60_000, ["a"]) for m in batch] for batch in minutes])
+    stream = spark.readStream.schema("timestamp bigint, hashtags array<string>").option("maxFilesPerTrigger", "1")
+    store = st.stream_trends(spark, stream.parquet(landing), root, duration, delay, 10, by_window=False)
     counted = {r["window_start_ms"]: r["mentions"] for r in spark.read.parquet(store).collect()}
-    dropped = [r["timestamp"] for r in spark.read.parquet(late).collect()]
+
+    arrived = [(dt.datetime.fromtimestamp(60 * run + 7, dt.timezone.utc), start + m * 60_000) for run, b in enumerate(minutes) for m in b]
+    log = spark.createDataFrame(
+        [(i, at, t, ["a"]) for i, (at, t) in enumerate(arrived)] + [(98, arrived[5][0], start, [None]), (99, arrived[5][0], None, ["a"])],
+        "record_id bigint, arrived_at timestamp, timestamp bigint, hashtags array<string>",
+    )
+    dropped = [r["timestamp"] for r in dropped_as_late(log, duration, delay, interval_ms=60_000).collect()]
     closed = [start + m * 60_000 for batch in minutes[:-1] for m in batch]
     assert dropped and sum(counted.values()) + len(dropped) == len(closed)
     for window in {t - t % duration for t in closed}:
