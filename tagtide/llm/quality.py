@@ -55,7 +55,8 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int, int, int]:
 
 
 def counts_of(texts: pa.Array) -> np.ndarray:
-    return np.array([text_counts(t) for t in texts.to_pylist()], np.int64).reshape(-1, 7)
+    # One text at a time becomes a Python string, so a batch of long texts is held only once.
+    return np.array([text_counts(t.as_py()) for t in texts], np.int64).reshape(-1, 7)
 
 
 def features(counts: np.ndarray) -> np.ndarray:

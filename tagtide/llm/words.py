@@ -20,7 +20,7 @@ _MULTIPLIERS = np.array(
     dtype=np.uint64,
 )
 #: A worker forgets the words it has hashed once it knows this many.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 100_000
 #: Texts are handed on in slices of about this many bytes, so that a batch of long texts stays small.
 _SLICE_BYTES = 16 << 20
 
