@@ -28,7 +28,7 @@ from tagtide.llm.words import slices
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker forgets the pre-tokens it has encoded once it knows this many.
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 _LONGEST_REMEMBERED = 64
 
 #: One printable character for each byte; none is white space or has a meaning to sentencepiece.
@@ -140,7 +140,8 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], pattern: str = PATTER
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(*shared.value)
         for batch in slices(batches):
-            coded = [codec.encode(text) for text in batch.column("text").to_pylist()]
+            # One text at a time becomes a Python string, so a batch of long texts is held only once.
+            coded = [codec.encode(text.as_py()) for text in batch.column("text")]
             columns = [batch.column("doc_id"), pa.array([len(ids) // 4 for ids in coded], pa.int64())]
             if digests:
                 columns.append(pa.array([hashlib.sha256(ids).hexdigest() for ids in coded], pa.string()))
