@@ -14,12 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, file_name: str, **options: str) -> DataFrame:
-    """A stream over the files named ``file_name`` landing in ``folder``, with the batch table's schema."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{file_name}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+    """A stream over the table ``file_name`` in ``folder``, a file or a folder where files land, with its schema."""
+    root = folder.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(f"{root}/{file_name}").schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(folder)
+    # A stream's plain path must be a folder; a pattern, which the braces make of the name, may match a file as well.
+    return reader.parquet(f"{root}/{{{file_name}}}")
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool = True, interval: str | None = None) -> DataStreamWriter:
