@@ -8,8 +8,10 @@ import json
 from tagtide.queries import streams
 from tagtide.session import scratch_path
 from tagtide.streaming.runner import for_each_batch, table_stream
+from tests.compare import spark_rows
 
 LINES_DDL = "file_name string, landed_at timestamp, value string"
+RECORDS_DDL = "timestamp bigint, hashtags array<string>"
 
 
 def _land(spark, folder, table, rows, ddl):
@@ -41,3 +43,9 @@ def test_delivery_report_covers_every_file(spark):
     posts = [{"id": n, "lang": lang, "text": "t", "entities": {"hashtags": [{"text": "x"}]}} for n, lang in enumerate(["en", "fr", "en"])]
     _land(spark, folder, "feed_lines", [("f", dt.datetime(2024, 1, 1), json.dumps(post)) for post in posts], LINES_DDL)
     assert [tuple(row) for row in streams.delivery_metrics(spark, folder).collect()] == [(0, "succeeded", 2, None)]
+
+
+def test_running_counts_cover_every_file(spark):
+    folder = scratch_path(spark, "tables")
+    _land(spark, folder, "archive_records", [(5, ["a", "a"]), (None, ["b", None]), (7, ["a"])], RECORDS_DDL)
+    assert spark_rows(streams.stream_hashtag_counts(spark, folder)) == {("a", 3): 1, ("b", 1): 1}
