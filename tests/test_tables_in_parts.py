@@ -49,3 +49,9 @@ def test_running_counts_cover_every_file(spark):
     folder = scratch_path(spark, "tables")
     _land(spark, folder, "archive_records", [(5, ["a", "a"]), (None, ["b", None]), (7, ["a"])], RECORDS_DDL)
     assert spark_rows(streams.stream_hashtag_counts(spark, folder)) == {("a", 3): 1, ("b", 1): 1}
+
+
+def test_trends_cover_every_file_however_old_its_records(spark):
+    folder, window = scratch_path(spark, "tables"), 600_000
+    _land(spark, folder, "archive_records", [(9 * window, ["late"]), (5, ["a", "b"]), (7, ["b"])], RECORDS_DDL)
+    assert spark_rows(streams.stream_trends(spark, folder)) == {(0, window, "b", 2, 1): 1, (0, window, "a", 1, 2): 1}
