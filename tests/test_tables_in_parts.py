@@ -55,3 +55,11 @@ def test_trends_cover_every_file_however_old_its_records(spark):
     folder, window = scratch_path(spark, "tables"), 600_000
     _land(spark, folder, "archive_records", [(9 * window, ["late"]), (5, ["a", "b"]), (7, ["b"])], RECORDS_DDL)
     assert spark_rows(streams.stream_trends(spark, folder)) == {(0, window, "b", 2, 1): 1, (0, window, "a", 1, 2): 1}
+
+
+def test_stored_trends_cover_every_file_of_the_topic(spark):
+    folder, day = scratch_path(spark, "tables"), 86_400_000
+    sent = [("tweets", 2 * day, ["open"]), ("tweets", 5, ["a", "b"]), ("other", 6, ["a"]), ("tweets", 7, ["b"])]
+    payloads = [(topic, json.dumps({"timestamp": str(time), "hashtags": tags}).encode()) for topic, time, tags in sent]
+    _land(spark, folder, "topic_messages", payloads, "topic string, value binary")
+    assert spark_rows(streams.topic_to_trend_store_stream(spark, folder)) == {(0, day, "b", 2, 1): 1, (0, day, "a", 1, 2): 1}
