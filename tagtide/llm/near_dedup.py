@@ -198,10 +198,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Each text against the centres of its lists, and of those the likeliest one only.  A text with few changes
     # of its own has the longest lists, and so many near copies have one text in common that is close to all.
     reach = lists.groupBy("id").agg(F.sum("length").alias("reach"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "id"))
-    central = lists.join(reach, "id").select("key", "id", place.alias("place")).where(F.col("place") <= CENTRAL)
-    central = written(central, "central")
-    centres = central.where("place = 1").select("key", F.col("id").alias("a"))
+    centres = lists.join(reach, "id").groupBy("key").agg(F.min(F.struct(-F.col("reach"), F.col("id").alias("a"))).alias("first"))
+    centres = written(centres.select("key", "first.a"), "centres")
     to_centre = lists.select("key", F.col("id").alias("b")).join(centres, "key").where("a != b").select("a", "b")
     best = promising(to_centre).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best"))
     links = written(confirmed(best.select("best.a", "b"), sets), "first-links")
@@ -223,13 +221,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
             links = links.unionByName(more)
             parts = components_of(spark, links)
 
-    # What is left are pairs of one list in different components.  Most of them are linked through a central text.
-    link(apart_pairs(unsettled(lists, "placed").join(ranges, "id"), central), "central")
-    # The others are listed anew by their full sets, where chance plays no part and fewer values are needed.
-    left = unsettled(lists, "placed-again").select(F.col("id").alias("doc_id")).distinct()
+    # What is left are pairs of one list in different components.  Their texts are listed anew by their full sets, where
+    # chance plays no part: a text with too many changes of its own is then held against none of a group's near copies.
+    left = unsettled(lists, "placed").select(F.col("id").alias("doc_id")).distinct()
     full = sets.join(left, "doc_id", "left_semi").withColumnRenamed("shingles", "values")
-    exact = rarest_lists(full, prefix_length(F.lit(0), F.size("values")))
-    link(apart_pairs(unsettled(exact, "exact-lists").join(ranges, "id"), ranked=True), "exact")
+    exact = written(rarest_lists(full, prefix_length(F.lit(0), F.size("values"))), "exact-lists")
+    # Most of them are linked through a central text, and so the others are few.
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "id"))
+    central = exact.join(reach, "id").select("key", "id", place.alias("place")).where(F.col("place") <= CENTRAL)
+    link(apart_pairs(unsettled(exact, "exact-placed").join(ranges, "id"), central, ranked=True), "central")
+    link(apart_pairs(unsettled(exact, "exact-placed-again").join(ranges, "id"), ranked=True), "exact")
 
     found = members.join(parts.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")

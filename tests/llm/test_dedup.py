@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import exact_dedup, near_dedup
 from tagtide.llm.words import shingle_set
-from tests.llm.conftest import words
+from tests.llm.conftest import changed, words
 
 
 def exact_groups(texts):
@@ -110,3 +110,19 @@ def test_comparisons_of_a_long_list_are_spread_and_complete(spark, monkeypatch):
     assert {(p.a, p.b) for p in pairs.collect()} == expected
     keys = re.findall(r"Join \[(.*?)\], \[", pairs._jdf.queryExecution().executedPlan().toString())
     assert any("band" in key and "share" in key for key in keys)
+
+
+def test_texts_too_far_from_a_group_of_near_copies_are_not_compared_with_it(spark, monkeypatch):
+    base, compared, apart_pairs = words(3, 120), [], near_dedup.apart_pairs
+
+    def counted(*args, **options):
+        pairs = apart_pairs(*args, **options)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "apart_pairs", counted)
+    # Half of the texts differ from the base in one word, the others in eight.
+    texts = {i: " ".join(changed(base, i, 1 if i % 2 else 8)) for i in range(1, 121)}
+    found = near_dedup.near_duplicates(spark, spark.createDataFrame([*texts.items()], "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == near_groups(texts)
+    assert sum(compared) <= len(texts)
