@@ -7,11 +7,41 @@ others are stopped and the failure is raised.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Keeps state in RocksDB on disk.  All state stores of an executor share one allowance of memory.
+#: Space isn't set aside ahead of use, as there may be many partitions with little state.
+#: Rows aren't counted for progress reports, as that would look up each key once more.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state on disk, so it may outgrow the executors' memory."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    try:
+        for name, value in STATE_ON_DISK.items():
+            spark.conf.set(name, value)
+        yield  # a query keeps the settings that it was started with
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def table_stream(spark: SparkSession, folder: str, file_name: str, **options: str) -> DataFrame:
     """A stream over the table ``file_name`` in ``folder``, a file or a folder where files land, with its schema."""

@@ -3,7 +3,9 @@
 Windowed counts run in append mode, so Spark emits a window exactly once,
 after the watermark (largest event time seen minus the delay) passes its
 end, and drops its state then; rows for windows already closed are dropped
-as late.  Ranking is not allowed on a stream, so each micro-batch of closed
+as late.  The counts of open windows lie on disk.
+
+Ranking is not allowed on a stream, so each micro-batch of closed
 windows is ranked inside ``foreachBatch``, where every window arrives whole,
 and written to the trend store by replacing whole windows, which makes a
 replayed batch harmless.
@@ -20,7 +22,7 @@ from tagtide.functions.tags import mentions_of
 from tagtide.functions.time import is_timed
 from tagtide.operators.mentions import top_trends_per_window
 from tagtide.sinks.trend_store import TREND_COLUMNS, TREND_DDL, replace_windows
-from tagtide.streaming.runner import await_all, table_stream, with_trigger
+from tagtide.streaming.runner import await_all, state_on_disk, table_stream, with_trigger
 
 
 def closed_window_counts(
@@ -73,7 +75,8 @@ def start_trend_store_sink(
             )
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now).start()
+    with state_on_disk(counts.sparkSession):
+        return with_trigger(writer, available_now).start()
 
 
 def stream_trends(
