@@ -128,7 +128,9 @@ def running_counts(spark: SparkSession, records: DataFrame, root: str, available
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", os.path.join(root, "_checkpoints", "counts")
     )
-    await_all([with_trigger(writer, available_now).start()])
+    with state_on_disk(spark):
+        query = with_trigger(writer, available_now).start()
+    await_all([query])
     return out
 
 

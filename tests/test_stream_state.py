@@ -5,8 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 from tagtide.session import scratch_path
+from tagtide.streaming import runner
 from tagtide.streaming import trends as st
 from tagtide.streaming.runner import table_stream
+from tests.compare import spark_rows
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 RECORDS_DDL = "timestamp bigint, hashtags array<string>"
@@ -29,3 +31,24 @@ def test_trends_keep_open_windows_on_disk(spark):
     st.stream_trends(spark, table_stream(spark, root, "archive_records.parquet"), root, HOUR, 0, 10)
     assert _state_files(root) == {".zip"}
     assert spark.conf.get(PROVIDER) == before
+
+
+def test_running_counts_keep_tags_on_disk(spark):
+    root = scratch_path(spark, "counts")
+    _land(spark, root, "archive_records", [(5, ["a"])], RECORDS_DDL)
+    st.running_counts(spark, table_stream(spark, root, "archive_records.parquet"), root)
+    assert _state_files(root) == {".zip"}
+
+
+def test_running_counts_go_on_from_state_that_was_kept_in_memory(spark, monkeypatch):
+    root = scratch_path(spark, "counts")
+
+    def counts(tags):
+        _land(spark, root, "archive_records", [(5, tags)], RECORDS_DDL)
+        out = st.running_counts(spark, table_stream(spark, root, "archive_records.parquet"), root)
+        return spark_rows(st.read_running_counts(spark, out))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(runner, "STATE_ON_DISK", {})
+        assert counts(["a", "b"]) == {("a", 1): 1, ("b", 1): 1}
+    assert counts(["a"]) == {("a", 2): 1, ("b", 1): 1}
