@@ -5,8 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 from tagtide.session import scratch_path
+from tagtide.sinks.trend_store import read_store
 from tagtide.streaming import runner
 from tagtide.streaming import trends as st
+from tagtide.streaming.ingest import decoded_topic_stream
 from tagtide.streaming.runner import table_stream
 from tests.compare import spark_rows
 
@@ -52,3 +54,15 @@ def test_running_counts_go_on_from_state_that_was_kept_in_memory(spark, monkeypa
         patch.setattr(runner, "STATE_ON_DISK", {})
         assert counts(["a", "b"]) == {("a", 1): 1, ("b", 1): 1}
     assert counts(["a"]) == {("a", 2): 1, ("b", 1): 1}
+
+
+def test_topic_trends_keep_open_days_on_disk(spark):
+    root = scratch_path(spark, "topic-trends")
+    # Made-up messages, two days apart.
+    first, last = b'{"timestamp": "5", "hashtags": ["a"]}', b'{"timestamp": "%d", "hashtags": ["b"]}' % (50 * HOUR)
+    payloads = [("tweets", first), ("tweets", last)]
+    _land(spark, root, "topic_messages", payloads, "topic string, value binary")
+    records = decoded_topic_stream(table_stream(spark, root, "topic_messages.parquet"))
+    store = st.stream_trends(spark, records, root, 24 * HOUR, HOUR, 10)
+    assert _state_files(root) == {".zip"}
+    assert spark_rows(read_store(spark, store)) == {(0, 24 * HOUR, "a", 1, 1): 1}
