@@ -31,10 +31,12 @@ def closed_window_counts(
     """Mentions per tag and tumbling (or sliding) window, emitted once the watermark passes the window.
 
     The watermark follows the largest event time of timed records, whether
-    or not they carry tags.
+    or not they carry tags.  Other records get no event time, so no window
+    holds them.  Spark would move a filter on their timestamps below the
+    decoding of messages, and decode each message once for every use there.
     """
-    timed = records.where(is_timed("timestamp")).withColumn("event_time", F.timestamp_millis("timestamp"))
-    mentions = timed.withWatermark("event_time", f"{delay_ms} milliseconds").select(
+    event_time = F.when(is_timed("timestamp"), F.timestamp_millis("timestamp"))
+    mentions = records.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_ms} milliseconds").select(
         "event_time", F.explode(mentions_of("hashtags")).alias("hashtag")
     )
     slide = f"{slide_ms or duration_ms} milliseconds"
